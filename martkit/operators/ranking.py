@@ -20,6 +20,7 @@ None of them sorts the whole input in one task:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -105,6 +106,8 @@ def top_fraction(
     ``'floor'``.
     """
     ranked = with_position(df, order, "_position", "_n")
-    scaled = F.col("_n") * F.lit(float(fraction))
+    # Exact decimal product: as a double, 25 * 0.1 is 2.5000000000000004 and
+    # would round up instead of to the even neighbour.
+    scaled = F.col("_n").cast("decimal(20,0)") * F.lit(Decimal(str(fraction)))
     keep = F.bround(scaled, 0) if rounding == "half_even" else F.floor(scaled)
     return ranked.filter(F.col("_position") <= keep).drop("_position", "_n")
