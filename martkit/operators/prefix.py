@@ -120,3 +120,40 @@ def running_positions(
     return out.withColumn(position_col, F.col("_one_count").cast("long")).drop(
         "_one", "_one_sum", "_one_count"
     )
+
+
+def islands(
+    df: DataFrame,
+    group: Sequence[str],
+    start: str,
+    end: str,
+    ties: Sequence[str],
+    gap: int,
+    island_col: str = "island",
+    buckets: int | None = None,
+) -> DataFrame:
+    """Number the islands of intervals ``[start, end]`` within each group.
+
+    In ``(start, end, *ties)`` order, an interval opens a new island when its
+    start is more than ``gap`` after the greatest end seen so far in the
+    group; otherwise it joins the current one.  ``(start, end, *ties)`` must
+    be unique within a group.  The greatest earlier end is a running maximum
+    computed per range bucket of ``start`` and carried across buckets from a
+    table with one row per (group, bucket); the island number is a running
+    count of openings from :func:`running_sums`.
+    """
+    order = [F.col(start), F.col(end), *[F.col(t) for t in ties]]
+    bucketed = add_buckets(df, start, buckets)
+    part = [*group, BUCKET]
+    before = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    inner = bucketed.withColumn("_max_in", F.max(end).over(before))
+    per = inner.groupBy(*part).agg(F.max(end).alias("_bucket_max"))
+    earlier = Window.partitionBy(*group).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    carry = per.select(*part, F.max("_bucket_max").over(earlier).alias("_carry"))
+    if not group:
+        carry = F.broadcast(carry)  # one row per bucket: bounded by ``buckets``
+    prev_max = F.greatest(F.col("_max_in"), F.col("_carry"))
+    opens = (prev_max.isNull() | (F.col(start) > prev_max + F.lit(gap))).cast("long")
+    marked = inner.join(carry, part, "inner").withColumn("_opens", opens).drop(BUCKET, "_max_in", "_carry")
+    counted = running_sums(marked, start, [end, *ties], ["_opens"], group, buckets)
+    return counted.withColumn(island_col, F.col("_opens_sum")).drop("_opens", "_opens_sum", "_opens_count")
