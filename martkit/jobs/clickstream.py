@@ -8,6 +8,7 @@ from martkit.jobs.common import inputs
 from martkit.plans import clickstream as c
 from martkit.plans import mart as m
 from martkit.plans import sessions as s
+from martkit.plans.refresh import MartRefresher, refresh_in_steps
 from martkit.session import work_dir
 from martkit.sources.sinks import write_table
 
@@ -192,3 +193,10 @@ def audience_top_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     audience = select_target_audience(spark, data_dir)
     (ev,) = inputs(spark, data_dir, "web_events")
     return m.audience_top_pages(audience, ev, k=10)
+
+
+def refresh_visitor_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the corrected mart incrementally: three runs over the feed in arrival order."""
+    acc, ev = inputs(spark, data_dir, "accounts", "web_events")
+    refresher = MartRefresher(spark, work_dir(spark, "visitor_mart_refresh"))
+    return refresh_in_steps(refresher, acc, ev, steps=3)

@@ -88,7 +88,12 @@ class BucketedTable:
         Every listed bucket gets the version, even when no row falls into it
         (an empty bucket then hides its older versions).
         """
-        rows = df.select(*[F.col(f.name) for f in self.schema.fields]).withColumn(BUCKET, bucket)
+        buckets = sorted(set(buckets))
+        rows = (
+            df.select(*[F.col(f.name) for f in self.schema.fields])
+            .withColumn(BUCKET, bucket)
+            .filter(F.col(BUCKET).isin(*buckets))
+        )
         (
             rows.withColumn(VERSION, F.lit(version))
             .write.mode("overwrite")
