@@ -74,8 +74,7 @@ def top_pages(events: DataFrame, action: str = "click", k: int = 5) -> DataFrame
     can still rank (with ``n = 0``).  Ties go to the lower ``page_id``.
     """
     per_page = (
-        distinct_events(events, "page_id", "action")
-        .filter(F.col("page_id").isNotNull())
+        distinct_events(events.filter(F.col("page_id").isNotNull()), "page_id", "action")
         .groupBy("page_id")
         .agg(F.count_if(F.col("action") == action).alias("n"))
     )
@@ -303,9 +302,10 @@ def account_activity_span_per_account(accounts: DataFrame, events: DataFrame) ->
 
 def visit_counts(events: DataFrame) -> DataFrame:
     """Distinct ``visit`` events per visitor; visitors without one have no row."""
+    # Copies of an event are identical, so the filter can run before the
+    # de-duplication and reach the Parquet scan.
     return (
-        distinct_events(events, "user_id", "action")
-        .filter(F.col("action") == "visit")
+        distinct_events(events.filter(F.col("action") == "visit"), "user_id")
         .groupBy("user_id")
         .agg(F.count(F.lit(1)).alias("visits"))
     )
