@@ -68,6 +68,11 @@ def top_pages_for_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return c.top_pages_for_segment(acc, ev, gender="m", k=5)
 
 
+def top_pages_for_segment_inner(spark: SparkSession, data_dir: str) -> DataFrame:
+    acc, ev = inputs(spark, data_dir, "accounts", "web_events")
+    return c.top_pages_for_segment_inner(acc, ev, gender="m", k=5)
+
+
 def top_pages_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     acc, ev = inputs(spark, data_dir, "accounts", "web_events")
     return c.top_pages_by_segment(acc, ev, k=5)

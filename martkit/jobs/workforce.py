@@ -65,6 +65,12 @@ def employees_alphabetical(spark: SparkSession, data_dir: str) -> DataFrame:
     return w.employees_alphabetical(emp)
 
 
+def employees_alphabetical_ru(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employee names in Russian alphabetical order."""
+    (emp,) = inputs(spark, data_dir, "employees")
+    return w.employees_alphabetical(emp, collation="ru")
+
+
 def mean_salary_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     (emp,) = inputs(spark, data_dir, "employees")
     return w.mean_salary_by_level(emp)

@@ -53,10 +53,36 @@ def bucket_of(value: Column, bounds: Sequence[float]) -> Column:
     return build(0, len(bounds))
 
 
-def add_buckets(df: DataFrame, column: str, buckets: int | None = None) -> DataFrame:
-    """Add the ``_bucket`` column: the quantile range of numeric ``column``."""
-    n = buckets or shuffle_partitions(df.sparkSession)
-    bounds = quantile_bounds(df, column, n)
+# Rows per range bucket the automatic sizing aims at: a (group, bucket) slice
+# of a hot group then stays within one task's memory whatever the table size.
+TARGET_ROWS_PER_BUCKET = 1_000_000
+# Up to this many buckets the bounds are quantiles (even for bunched values);
+# beyond it they are equal-width ranges computed with one division per row.
+MAX_QUANTILE_BUCKETS = 512
+
+
+def add_buckets(
+    df: DataFrame, column: str, buckets: int | None = None, target_rows: int | None = None
+) -> DataFrame:
+    """Add the ``_bucket`` column: the order-preserving range of numeric ``column``.
+
+    Without ``buckets`` the count follows the data: at least the session's
+    shuffle width (capped at the quantile limit) and at least one bucket per
+    ``target_rows`` rows.  The bounds are computed once and written into the
+    plan as constants, so every branch of a plan agrees on them.
+    """
+    if buckets is None:
+        stats = df.agg(
+            F.count(column).alias("n"), F.min(column).alias("lo"), F.max(column).alias("hi")
+        ).first()
+        wanted = -(-int(stats["n"]) // (target_rows or TARGET_ROWS_PER_BUCKET))
+        buckets = max(min(shuffle_partitions(df.sparkSession), MAX_QUANTILE_BUCKETS), wanted, 1)
+        if buckets > MAX_QUANTILE_BUCKETS and stats["lo"] is not None:
+            lo, hi = int(stats["lo"]), int(stats["hi"])
+            width = max(1, -(-(hi - lo + 1) // buckets))
+            bucket = F.floor((F.col(column) - F.lit(lo)) / F.lit(width)).cast("int")
+            return df.withColumn(BUCKET, F.coalesce(bucket, F.lit(0)))
+    bounds = quantile_bounds(df, column, buckets)
     return df.withColumn(BUCKET, bucket_of(F.col(column), bounds))
 
 

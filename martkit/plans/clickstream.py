@@ -189,6 +189,14 @@ def top_pages_for_segment(
     return top_k(counts, order, k).select("rank", "page_id", "n")
 
 
+def top_pages_for_segment_inner(
+    accounts: DataFrame, events: DataFrame, gender: str = "m", k: int = 5
+) -> DataFrame:
+    """Top ``k`` known pages among accounts of one guessed gender, counting only real events."""
+    counts = _segment_page_counts(accounts, events, inner=True).filter(F.col("gender") == gender)
+    return top_k(counts, [F.desc("n"), F.asc("page_id")], k).select("rank", "page_id", "n")
+
+
 def top_pages_by_segment(accounts: DataFrame, events: DataFrame, k: int = 5) -> DataFrame:
     """Each gender's top ``k`` pages in one result, counted as ``top_pages_for_segment``."""
     counts = _segment_page_counts(accounts, events, inner=False)

@@ -120,12 +120,16 @@ def employees_by_tenure(emp: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
     return with_position(tenure, order).select("employee_id", "days30", "position")
 
 
-def employees_alphabetical(emp: DataFrame) -> DataFrame:
-    """Employees with their place in name order (code point order, NULL last)."""
-    order = [F.asc_nulls_last("full_name"), F.asc("employee_id")]
-    return with_position(emp.select("employee_id", "full_name"), order).select(
-        "employee_id", "full_name", "position"
-    )
+def employees_alphabetical(emp: DataFrame, collation: str | None = None) -> DataFrame:
+    """Employees with their place in name order, NULL names last.
+
+    By default names compare by Unicode code point as stored; with
+    ``collation`` (for example ``'ru'``) they compare by that language's rules.
+    """
+    name = F.col("full_name") if collation is None else F.collate("full_name", collation)
+    rows = emp.select("employee_id", "full_name", name.alias("_sort_name"))
+    order = [F.asc_nulls_last("_sort_name"), F.asc("employee_id")]
+    return with_position(rows, order).select("employee_id", "full_name", "position")
 
 
 def mean_salary_by_level(emp: DataFrame) -> DataFrame:

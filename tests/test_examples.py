@@ -200,3 +200,28 @@ def test_activity_span_example(spark):
     assert got == {1: 1, 2: None, 3: -1}
     per_flag = sorted((r[0], r[1], r[2]) for r in clickstream.account_activity_span(acc, ev).collect())
     assert per_flag == [(1, 5, 1), (2, 6, None), (3, 7, -1), (3, 7, -1)]
+
+
+def test_equal_width_buckets_give_the_same_running_sums(spark, monkeypatch):
+    from martkit.operators import prefix
+
+    rows = [(i, i % 3, (i * 7) % 11 if i % 17 else None) for i in range(300)]
+    df = spark.createDataFrame(rows, "k long, g long, v long")
+    exact = sorted(tuple(r) for r in prefix.running_sums(df, "k", [], ["v"], ["g"], buckets=1).collect())
+    # force the equal-width path: 300 rows at 10 rows per bucket is above the quantile limit
+    monkeypatch.setattr(prefix, "TARGET_ROWS_PER_BUCKET", 10)
+    monkeypatch.setattr(prefix, "MAX_QUANTILE_BUCKETS", 4)
+    wide = sorted(tuple(r) for r in prefix.running_sums(df, "k", [], ["v"], ["g"]).collect())
+    assert wide == exact
+
+
+def test_russian_collation_orders_yo_with_ye(spark):
+    # made-up names for the test
+    names = ["Ёлкин Пётр", "Яков Иван", "Абрамов Олег", "Ежов Илья", None]
+    emp = _employees(spark, [1, 2, 3, 4, 5]).drop("full_name")
+    named = emp.join(spark.createDataFrame(list(zip([1, 2, 3, 4, 5], names)), "employee_id long, full_name string"),
+                     "employee_id")
+    ru = {r["employee_id"]: r["position"] for r in workforce.employees_alphabetical(named, "ru").collect()}
+    plain = {r["employee_id"]: r["position"] for r in workforce.employees_alphabetical(named).collect()}
+    assert ru == {3: 1, 4: 2, 1: 3, 2: 4, 5: 5}
+    assert plain == {1: 1, 3: 2, 4: 3, 2: 4, 5: 5}
