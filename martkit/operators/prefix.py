@@ -66,23 +66,32 @@ def add_buckets(
 ) -> DataFrame:
     """Add the ``_bucket`` column: the order-preserving range of numeric ``column``.
 
-    Without ``buckets`` the count follows the data: at least the session's
-    shuffle width (capped at the quantile limit) and at least one bucket per
-    ``target_rows`` rows.  The bounds are computed once and written into the
-    plan as constants, so every branch of a plan agrees on them.
+    One aggregate over ``column`` gives its count, minimum, maximum and
+    quantiles.  Without ``buckets`` the count of ranges follows the data: at
+    least the session's shuffle width (capped at the quantile limit) and at
+    least one range per ``target_rows`` rows.  Up to the quantile limit the
+    bounds are quantiles; beyond it, equal-width ranges.  The bounds are
+    written into the plan as constants, so every branch of a plan agrees on
+    them.
     """
+    q = MAX_QUANTILE_BUCKETS
+    probs = [i / q for i in range(1, q)]
+    stats = df.agg(
+        F.count(column).alias("n"), F.min(column).alias("lo"), F.max(column).alias("hi"),
+        F.percentile_approx(column, probs, 4 * q).alias("qs"),
+    ).first()
     if buckets is None:
-        stats = df.agg(
-            F.count(column).alias("n"), F.min(column).alias("lo"), F.max(column).alias("hi")
-        ).first()
         wanted = -(-int(stats["n"]) // (target_rows or TARGET_ROWS_PER_BUCKET))
-        buckets = max(min(shuffle_partitions(df.sparkSession), MAX_QUANTILE_BUCKETS), wanted, 1)
-        if buckets > MAX_QUANTILE_BUCKETS and stats["lo"] is not None:
-            lo, hi = int(stats["lo"]), int(stats["hi"])
-            width = max(1, -(-(hi - lo + 1) // buckets))
-            bucket = F.floor((F.col(column) - F.lit(lo)) / F.lit(width)).cast("int")
-            return df.withColumn(BUCKET, F.coalesce(bucket, F.lit(0)))
-    bounds = quantile_bounds(df, column, buckets)
+        buckets = max(min(shuffle_partitions(df.sparkSession), q), wanted, 1)
+    if stats["lo"] is None or buckets <= 1:
+        return df.withColumn(BUCKET, F.lit(0))
+    if buckets > q:
+        lo, hi = int(stats["lo"]), int(stats["hi"])
+        width = max(1, -(-(hi - lo + 1) // buckets))
+        bucket = F.floor((F.col(column) - F.lit(lo)) / F.lit(width)).cast("int")
+        return df.withColumn(BUCKET, F.coalesce(bucket, F.lit(0)))
+    qs = stats["qs"]
+    bounds = sorted({qs[round(i * q / buckets) - 1] for i in range(1, buckets)})
     return df.withColumn(BUCKET, bucket_of(F.col(column), bounds))
 
 

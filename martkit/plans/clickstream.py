@@ -27,9 +27,14 @@ AS_OF = dt.date(2024, 4, 1)
 
 
 def distinct_events(events: DataFrame, *columns: str) -> DataFrame:
-    """One row per ``event_id`` with the given columns (copies share all values)."""
+    """One row per ``event_id`` with the given columns.
+
+    Copies of an event are equal in every column, so a plain ``distinct`` of
+    the selected columns keeps one row per event; it runs as a hash
+    aggregate on the columns, with partial de-duplication before the shuffle.
+    """
     cols = ["event_id", *[c for c in columns if c != "event_id"]]
-    return events.select(*cols).dropDuplicates(["event_id"])
+    return events.select(*cols).distinct()
 
 
 def visitor_activity(events: DataFrame) -> DataFrame:

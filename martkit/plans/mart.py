@@ -28,7 +28,7 @@ from martkit.functions.calendar import completed_years, rounded_years
 from martkit.functions.clicks import day_part, event_time, gender_guess
 from martkit.operators.ranking import top_fraction, top_k
 from martkit.plans import clickstream
-from martkit.plans.sessions import ELAPSED, HOUR_SECONDS, session_summary, sessionize
+from martkit.plans.sessions import ELAPSED, HOUR_SECONDS, session_means, sessionize
 
 AS_OF = dt.date(2024, 4, 1)
 
@@ -47,7 +47,6 @@ def visitor_features(events: DataFrame, rule: str, gap_s: int = 300, hours: int
     """
     s = sessionize(events, gap_s, rule, keep=("action", "topic", "signed_in"))
     s = s.withColumn("day_part", day_part(event_time(F.col("epoch_s")), hours))
-    summary = session_summary(s, rule)
     if rule == HOUR_SECONDS:
         topic = F.max("topic")
         part = F.max("day_part")
@@ -61,8 +60,9 @@ def visitor_features(events: DataFrame, rule: str, gap_s: int = 300, hours: int
         F.when(visits > 0, visits).alias("visits"),
         F.max(F.col("signed_in") == F.lit(True)).alias("ever_signed_in"),
         F.max("epoch_s").alias("last_epoch_s"),
+        *session_means(rule),
     )
-    return feats.join(summary, "user_id", "inner")
+    return feats
 
 
 def build_visitor_mart(accounts: DataFrame, events: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:

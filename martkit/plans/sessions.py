@@ -63,7 +63,7 @@ def sessionize(
     bucketed = add_buckets(events.select(*cols), "epoch_s", buckets)
     # Copies of an event share every column, so they meet in one (user, range)
     # partition and are removed there without a shuffle of their own.
-    ev = bucketed.repartition("user_id", BUCKET).dropDuplicates(["user_id", BUCKET, "event_id"])
+    ev = bucketed.repartition("user_id", BUCKET).distinct()
 
     w = Window.partitionBy("user_id", BUCKET).orderBy("epoch_s", "event_id")
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -122,15 +122,20 @@ def session_summary(sessions: DataFrame, rule: str = HOUR_SECONDS) -> DataFrame:
     the number of events with a non-NULL action over the number of sessions.
     Both are floored.  ``sessions`` must carry the ``action`` column.
     """
+    return sessions.groupBy("user_id").agg(*session_means(rule))
+
+
+def session_means(rule: str = HOUR_SECONDS) -> list[Column]:
+    """Aggregate columns ``mean_session_s`` and ``mean_actions`` over sessionized rows."""
     starts = F.count_if(F.col("is_start"))
     if rule == HOUR_SECONDS:
         length = F.sum("gap")
     else:
         length = F.coalesce(F.sum(F.when(~F.col("is_start"), F.col("gap"))), F.lit(0))
-    return sessions.groupBy("user_id").agg(
+    return [
         floor_div(length, starts).alias("mean_session_s"),
         floor_div(F.count("action"), starts).alias("mean_actions"),
-    )
+    ]
 
 
 def mean_session_length(events: DataFrame, gap_s: int = 300, rule: str = HOUR_SECONDS) -> DataFrame:
