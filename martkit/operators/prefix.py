@@ -67,22 +67,21 @@ def add_buckets(
     """Add the ``_bucket`` column: the order-preserving range of numeric ``column``.
 
     One aggregate over ``column`` gives its count, minimum, maximum and
-    quantiles.  Without ``buckets`` the count of ranges follows the data: at
-    least the session's shuffle width (capped at the quantile limit) and at
-    least one range per ``target_rows`` rows.  Up to the quantile limit the
-    bounds are quantiles; beyond it, equal-width ranges.  The bounds are
-    written into the plan as constants, so every branch of a plan agrees on
-    them.
+    quantiles.  Without ``buckets`` the number of ranges follows the data: the
+    session's shuffle width (capped at the quantile limit) with quantile
+    bounds, or, when the rows need more ranges than that (one per
+    ``target_rows``), that many equal-width ranges.  The bounds are written
+    into the plan as constants, so every branch of a plan agrees on them.
     """
-    q = MAX_QUANTILE_BUCKETS
-    probs = [i / q for i in range(1, q)]
-    stats = df.agg(
-        F.count(column).alias("n"), F.min(column).alias("lo"), F.max(column).alias("hi"),
-        F.percentile_approx(column, probs, 4 * q).alias("qs"),
-    ).first()
+    planned = buckets or max(1, min(shuffle_partitions(df.sparkSession), MAX_QUANTILE_BUCKETS))
+    q = min(planned, MAX_QUANTILE_BUCKETS)
+    aggs = [F.count(column).alias("n"), F.min(column).alias("lo"), F.max(column).alias("hi")]
+    if q > 1:
+        aggs.append(F.percentile_approx(column, [i / q for i in range(1, q)], 4 * q).alias("qs"))
+    stats = df.agg(*aggs).first()
     if buckets is None:
         wanted = -(-int(stats["n"]) // (target_rows or TARGET_ROWS_PER_BUCKET))
-        buckets = max(min(shuffle_partitions(df.sparkSession), q), wanted, 1)
+        buckets = max(planned, wanted)
     if stats["lo"] is None or buckets <= 1:
         return df.withColumn(BUCKET, F.lit(0))
     if buckets > q:
@@ -90,9 +89,7 @@ def add_buckets(
         width = max(1, -(-(hi - lo + 1) // buckets))
         bucket = F.floor((F.col(column) - F.lit(lo)) / F.lit(width)).cast("int")
         return df.withColumn(BUCKET, F.coalesce(bucket, F.lit(0)))
-    qs = stats["qs"]
-    bounds = sorted({qs[round(i * q / buckets) - 1] for i in range(1, buckets)})
-    return df.withColumn(BUCKET, bucket_of(F.col(column), bounds))
+    return df.withColumn(BUCKET, bucket_of(F.col(column), sorted(set(stats["qs"]))))
 
 
 def running_sums(
