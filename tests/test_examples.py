@@ -225,3 +225,31 @@ def test_russian_collation_orders_yo_with_ye(spark):
     plain = {r["employee_id"]: r["position"] for r in workforce.employees_alphabetical(named).collect()}
     assert ru == {3: 1, 4: 2, 1: 3, 2: 4, 5: 5}
     assert plain == {1: 1, 3: 2, 4: 3, 2: 4, 5: 5}
+
+
+def test_ledger_text_files_round_trip(spark, tmp_path):
+    from martkit.sources.text import read_ledger_files
+
+    # made-up ledger lines, with a blank line, a carriage return and a junk tail
+    rows = [(1, 1, "1, 2 "), (1, 2, ""), (1, 3, "5, 6 \r"), (1, 4, " -6"),
+            (2, 1, "7, 8 xx"), (2, 2, "  "), (2, 3, " -1")]
+    lines = spark.createDataFrame(rows, LEDGER_LINES)
+    ledger.write_ledger_files(lines, str(tmp_path / "files"))
+    back = read_ledger_files(spark, str(tmp_path / "files"))
+    assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
+
+
+def test_scheduled_run_reconciles_what_it_appended(spark):
+    t = dt.datetime(2024, 3, 2, tzinfo=dt.timezone.utc)
+    old = dt.datetime(2024, 1, 2, tzinfo=dt.timezone.utc)
+    lines = spark.createDataFrame([(1, 1, "1, 2 "), (1, 2, " -1"), (2, 1, "3, 1 "), (2, 2, " 9")], LEDGER_LINES)
+    runs = spark.createDataFrame([(1, 1), (2, 1), (3, 4)], "ledger_id long, runs int")
+    entries = spark.createDataFrame(
+        [(1, 1, 1, 2, old), (2, 2, 3, 1, old), (3, 1, 5, 0, t), (4, 2, 1, 1, t)], LEDGER_ENTRIES
+    )
+    out = ledger.scheduled_run(lines, runs, entries)
+    report = {r["ledger_id"]: (r["route"], r["ok"]) for r in out["report"].collect()}
+    # ledger 2's old total was wrong and the rewrite fixes it; ledger 3 has no file
+    assert report == {1: ("load", True), 2: ("load", True), 3: ("reject", False)}
+    loaded = sorted((r["seq"], r["balance"]) for r in out["loaded"].collect())
+    assert loaded == [(1, -1), (2, 2), (3, 4), (4, 2)]
