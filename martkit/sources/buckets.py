@@ -9,7 +9,7 @@ inputs and rewrites the same version: the table ends up the same.  Buckets a
 batch does not touch are neither read nor written, so the work per batch
 follows the size of the change, not of the table.
 
-Versions are found by listing folder names, which reads no data files.
+Versions are found from the table's file listing, which reads no data files.
 """
 
 from __future__ import annotations
@@ -19,43 +19,48 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 BUCKET = "_bucket"
 VERSION = "version"
 
 
+MARKER = "_marker"
+
+
 class BucketedTable:
-    """Versioned, bucketed Parquet table at ``root`` holding rows of ``schema``."""
+    """Versioned, bucketed Parquet table at ``root`` holding rows of ``schema``.
+
+    Every write of a bucket version also stores one marker row for that
+    bucket, so a bucket that a batch empties still gets its version.  The
+    version map is listed once per object and kept up to date by its writes.
+    """
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.stored = T.StructType([*schema.fields, T.StructField(MARKER, T.BooleanType())])
+        self._versions: dict[int, set[int]] | None = None
 
     # -- listing -------------------------------------------------------------
 
-    def _fs_and_path(self):
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        return path.getFileSystem(conf), path
-
     def versions(self) -> dict[int, list[int]]:
-        """Bucket number to its sorted committed versions."""
-        fs, path = self._fs_and_path()
-        if not fs.exists(path):
-            return {}
-        found: dict[int, list[int]] = {}
-        for b in fs.listStatus(path):
-            name = b.getPath().getName()
-            if not (b.isDirectory() and name.startswith(f"{BUCKET}=")):
-                continue
-            bucket = int(name.split("=", 1)[1])
-            for v in fs.listStatus(b.getPath()):
-                vname = v.getPath().getName()
-                if v.isDirectory() and vname.startswith(f"{VERSION}="):
-                    found.setdefault(bucket, []).append(int(vname.split("=", 1)[1]))
-        return {k: sorted(v) for k, v in found.items()}
+        """Bucket number to its sorted committed versions, from the file listing alone."""
+        if self._versions is None:
+            try:
+                files = self.spark.read.schema(self.stored).parquet(self.root).inputFiles()
+            except AnalysisException:
+                files = []
+            found: dict[int, set[int]] = {}
+            for f in files:
+                parts = dict(
+                    seg.split("=", 1) for seg in f.split("/") if seg.startswith((f"{BUCKET}=", f"{VERSION}="))
+                )
+                if BUCKET in parts and VERSION in parts:
+                    found.setdefault(int(parts[BUCKET]), set()).add(int(parts[VERSION]))
+            self._versions = found
+        return {k: sorted(v) for k, v in self._versions.items()}
 
     def current(self, before: int | None = None) -> dict[int, int]:
         """Bucket number to its current version (the highest one below ``before``)."""
@@ -78,29 +83,39 @@ class BucketedTable:
         if not wanted:
             return self.empty()
         paths = [f"{self.root}/{BUCKET}={b}/{VERSION}={v}" for b, v in sorted(wanted.items())]
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        rows = self.spark.read.schema(self.stored).parquet(*paths)
+        return rows.filter(~F.col(MARKER)).drop(MARKER)
 
     # -- writing -------------------------------------------------------------
 
     def write(self, df: DataFrame, bucket: F.Column, version: int, buckets: Iterable[int]) -> None:
         """Write ``df`` as version ``version`` of ``buckets``; ``bucket`` computes each row's bucket.
 
-        Every listed bucket gets the version, even when no row falls into it
-        (an empty bucket then hides its older versions).
+        Rows outside ``buckets`` are not written; every listed bucket gets the
+        version, even when no row falls into it.
         """
         buckets = sorted(set(buckets))
+        if not buckets:
+            return
         rows = (
-            df.select(*[F.col(f.name) for f in self.schema.fields])
+            df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
             .withColumn(BUCKET, bucket)
             .filter(F.col(BUCKET).isin(*buckets))
+            .withColumn(MARKER, F.lit(False))
+        )
+        markers = self.spark.createDataFrame([(b,) for b in buckets], f"{BUCKET} int").select(
+            *[F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema.fields],
+            F.col(BUCKET), F.lit(True).alias(MARKER),
         )
         (
-            rows.withColumn(VERSION, F.lit(version))
+            rows.unionByName(markers)
+            .withColumn(VERSION, F.lit(version))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BUCKET, VERSION)
             .parquet(self.root)
         )
-        written = {b for b, vs in self.versions().items() if version in vs}
-        for b in sorted(set(buckets) - written):
-            self.empty().write.mode("overwrite").parquet(f"{self.root}/{BUCKET}={b}/{VERSION}={version}")
+        found = self._versions if self._versions is not None else {}
+        for b in buckets:
+            found.setdefault(b, set()).add(version)
+        self._versions = found
