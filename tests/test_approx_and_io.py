@@ -105,3 +105,20 @@ def test_refresh_follows_account_changes_and_removals(spark, sf_small, tmp_path)
     got = r.run(changed, ev)
     assert got.filter(F.col("account_id") == first).count() == 0
     assert got.count() == acc.count() - 1
+
+
+def test_parallel_jdbc_read_returns_every_row_once(spark, sf_small):
+    from martkit.sources.jdbc import read_jdbc
+
+    url = f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    emp = read_table(spark, sf_small, "employees").select("employee_id", "salary", "department_id")
+    emp.write.jdbc(url, "EMP", properties=props)
+    bounds = emp.agg(F.min("employee_id"), F.max("employee_id")).first()
+    split = read_jdbc(spark, url, "EMP", props, "employee_id", bounds[0], bounds[1], 4)
+    assert split.rdd.getNumPartitions() == 4
+    assert spark_rows(split) == spark_rows(emp)
+    # a numeric filter is sent to the database
+    filtered = split.filter(F.col("salary") > 100000)
+    assert "PushedFilters: [*IsNotNull(salary), *GreaterThan(salary,100000)]" in \
+        filtered._jdf.queryExecution().executedPlan().toString()
