@@ -148,6 +148,12 @@ def sessionize_elapsed(spark: SparkSession, data_dir: str) -> DataFrame:
     return s.sessionize(ev, gap_s=300, rule=s.ELAPSED)
 
 
+def visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per elapsed-time session: first and last event time and event count."""
+    (ev,) = inputs(spark, data_dir, "web_events")
+    return s.session_rows(ev, gap_s=300)
+
+
 def mean_session_length(spark: SparkSession, data_dir: str) -> DataFrame:
     (ev,) = inputs(spark, data_dir, "web_events")
     return s.mean_session_length(ev, 300, s.HOUR_SECONDS)
