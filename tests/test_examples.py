@@ -253,3 +253,21 @@ def test_scheduled_run_reconciles_what_it_appended(spark):
     assert report == {1: ("load", True), 2: ("load", True), 3: ("reject", False)}
     loaded = sorted((r["seq"], r["balance"]) for r in out["loaded"].collect())
     assert loaded == [(1, -1), (2, 2), (3, 4), (4, 2)]
+
+
+def test_cascade_from_accounts_to_events(spark):
+    from martkit.plans import upkeep
+
+    acc = spark.createDataFrame([(1, 10, "Иванов Иван Иванович", D(1990, 1, 1), D(2020, 1, 1)),
+                                 (2, 11, None, D(1990, 1, 1), D(2020, 1, 1)),
+                                 (3, 10, None, D(1990, 1, 1), D(2020, 1, 1))], ACCOUNTS)
+    ev = _events(spark, [(1, 10, 100, "visit"), (2, 11, 200, "click"), (3, 12, 300, "move"), (2, 11, 200, "click")])
+    left = upkeep.cascade(
+        {"accounts": acc, "web_events": ev},
+        {"accounts": "account_id", "web_events": "event_id"},
+        [("accounts", "user_id", "web_events", "user_id")],
+        {"accounts": F.col("full_name").isNull()},
+    )
+    assert [r["account_id"] for r in left["accounts"].collect()] == [1]
+    # the visitors of deleted accounts lose their events, copies included; visitors without accounts keep theirs
+    assert sorted(r["event_id"] for r in left["web_events"].collect()) == [3]
