@@ -46,7 +46,7 @@ def bonus_coefficient(cols: dict[str, Column], unmatched: str) -> Column:
     return total.cast(BONUS_TYPE)
 
 
-def reference_bonus(cols: dict[str, Column]) -> Column:
+def original_bonus(cols: dict[str, Column]) -> Column:
     """Coefficient where any grade outside A..E, NULL included, adds 1."""
     return bonus_coefficient(cols, UNMATCHED_GRADE_WEIGHT)
 

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from martkit.functions.calendar import calendar_age
 from martkit.functions.grades import (
-    GRADES, QUARTERS, exact_bonus, grade_count, indexation_rate, reference_bonus,
+    GRADES, QUARTERS, exact_bonus, grade_count, indexation_rate, original_bonus,
 )
 from martkit.functions.numeric import exact_mean, ratio_percent
 from martkit.operators.ranking import rows_at_max, with_position
@@ -147,7 +147,7 @@ def with_bonus(emp: DataFrame, scores: DataFrame) -> DataFrame:
     """Employees with ``bonus`` by the original rule (score row with the same id)."""
     s = scores.select(
         F.col("score_id").alias("_score_id"),
-        reference_bonus({q: F.col(q) for q in QUARTERS}).alias("bonus"),
+        original_bonus({q: F.col(q) for q in QUARTERS}).alias("bonus"),
     )
     return emp.join(s, emp["employee_id"] == s["_score_id"], "left").drop("_score_id")
 
