@@ -2,7 +2,7 @@
 
 The mart gives every account holder's visitor profile: age, guessed gender,
 favourite topic and day part, activity span, visits and session habits.  All
-event features come from one sessionizing pass over the events and one
+event features come from one session-marking pass over the events and one
 aggregate per visitor; only those per-visitor rows are joined to accounts.
 
 Two assemblies exist:
@@ -28,7 +28,7 @@ from martkit.functions.calendar import completed_years, rounded_years
 from martkit.functions.clicks import day_part, event_time, gender_guess
 from martkit.operators.ranking import top_fraction, top_k
 from martkit.plans import clickstream
-from martkit.plans.sessions import ELAPSED, HOUR_SECONDS, session_means, sessionize
+from martkit.plans.sessions import ELAPSED, HOUR_SECONDS, session_marks, session_means
 
 AS_OF = dt.date(2024, 4, 1)
 
@@ -39,13 +39,13 @@ MART_COLUMNS = (
 
 
 def visitor_features(events: DataFrame, rule: str, gap_s: int = 300, hours: int = 4) -> DataFrame:
-    """Per-visitor event features in one sessionizing pass and one aggregate.
+    """Per-visitor event features in one session-marking pass and one aggregate.
 
     ``rule`` selects both the session rule and the meaning of "favourite":
     the greatest value for the hour-seconds rule, the most frequent value (ties
     to the lowest) for the elapsed rule.
     """
-    s = sessionize(events, gap_s, rule, keep=("action", "topic", "signed_in"))
+    s = session_marks(events, gap_s, rule, keep=("action", "topic", "signed_in"))
     s = s.withColumn("day_part", day_part(event_time(F.col("epoch_s")), hours))
     if rule == HOUR_SECONDS:
         topic = F.max("topic")

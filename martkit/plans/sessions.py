@@ -113,6 +113,39 @@ def sessionize(
     )
 
 
+def session_marks(
+    events: DataFrame,
+    gap_s: int = 300,
+    rule: str = HOUR_SECONDS,
+    keep: tuple[str, ...] = (),
+    buckets: int | None = None,
+) -> DataFrame:
+    """``gap`` and ``is_start`` on every distinct event, without session numbers.
+
+    Marks need only the previous event of each range's first event, which is
+    the last event of the visitor's previous non-empty range: a minimum and
+    maximum per (visitor, range) over the raw rows, with no de-duplication and
+    no window.  So the event rows are shuffled and windowed once, unlike
+    :func:`sessionize`, whose session numbers also need each range's count of
+    starts.  Returns ``event_id, user_id, epoch_s, gap, is_start`` plus ``keep``.
+    """
+    cols = ["event_id", "user_id", "epoch_s", *keep]
+    bucketed = add_buckets(events.select(*cols), "epoch_s", buckets)
+    ev = bucketed.repartition("user_id", BUCKET).distinct()
+    w = Window.partitionBy("user_id", BUCKET).orderBy("epoch_s", "event_id")
+    inner = ev.withColumn("_prev_in", F.lag("epoch_s").over(w))
+    ranges = bucketed.groupBy("user_id", BUCKET).agg(F.max("epoch_s").alias("_last"))
+    by_range = Window.partitionBy("user_id").orderBy(BUCKET)
+    edges = ranges.select("user_id", BUCKET, F.lag("_last").over(by_range).alias("_prev_last"))
+    out = inner.join(edges, ["user_id", BUCKET], "inner")
+    prev = F.coalesce(F.col("_prev_in"), F.col("_prev_last"))
+    gap = _gap(F.col("epoch_s"), prev, rule)
+    return out.select(
+        "event_id", "user_id", "epoch_s", gap.alias("gap"), _is_start(gap, prev, rule, gap_s).alias("is_start"),
+        *keep,
+    )
+
+
 def session_summary(sessions: DataFrame, rule: str = HOUR_SECONDS) -> DataFrame:
     """Per visitor: ``mean_session_s`` and ``mean_actions`` from sessionized events.
 
@@ -140,13 +173,13 @@ def session_means(rule: str = HOUR_SECONDS) -> list[Column]:
 
 def mean_session_length(events: DataFrame, gap_s: int = 300, rule: str = HOUR_SECONDS) -> DataFrame:
     """Floored mean session length per visitor under ``rule``."""
-    s = sessionize(events, gap_s, rule, keep=("action",))
+    s = session_marks(events, gap_s, rule, keep=("action",))
     return session_summary(s, rule).select("user_id", "mean_session_s")
 
 
 def mean_session_actions(events: DataFrame, gap_s: int = 300, rule: str = HOUR_SECONDS) -> DataFrame:
     """Floored mean number of actions per session per visitor under ``rule``."""
-    s = sessionize(events, gap_s, rule, keep=("action",))
+    s = session_marks(events, gap_s, rule, keep=("action",))
     return session_summary(s, rule).select("user_id", "mean_actions")
 
 

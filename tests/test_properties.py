@@ -67,6 +67,9 @@ def test_sessions_match_brute_force(spark, raw, buckets):
     for rule in (sessions.ELAPSED, sessions.HOUR_SECONDS):
         got = {r["event_id"]: (r["gap"], r["is_start"], r["session_no"])
                for r in sessions.sessionize(ev, rule=rule, buckets=buckets).collect()}
+        marks = {r["event_id"]: (r["gap"], r["is_start"])
+                 for r in sessions.session_marks(ev, rule=rule, buckets=buckets).collect()}
+        assert marks == {k: v[:2] for k, v in got.items()}
         for u in {r[1] for r in rows}:
             ordered = sorted((r for r in rows if r[1] == u), key=lambda r: (r[2], r[0]))
             prev, n = None, 0
