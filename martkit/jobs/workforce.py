@@ -50,6 +50,11 @@ def largest_departments_by_staff(spark: SparkSession, data_dir: str) -> DataFram
     return w.largest_departments_by_staff(dept, emp)
 
 
+def department_headcount_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    dept, emp = inputs(spark, data_dir, "departments", "employees")
+    return w.department_headcount_gap(dept, emp)
+
+
 def employees_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     (emp,) = inputs(spark, data_dir, "employees")
     return w.employees_by_level(emp)

@@ -100,6 +100,22 @@ def largest_departments_by_staff(dept: DataFrame, emp: DataFrame) -> DataFrame:
     return rows_at_max(counted, "staff").select("department_id", "name", "staff")
 
 
+def department_headcount_gap(dept: DataFrame, emp: DataFrame) -> DataFrame:
+    """Declared against counted headcount for every department.
+
+    ``staff`` counts the employees pointing at the department (0 when none);
+    ``gap = staff - declared_headcount`` (NULL when nothing is declared).
+    Employees are counted per department before the join, so a large
+    department adds one row to it.
+    """
+    counted = dept.join(staff_counts(emp), "department_id", "left")
+    staff = F.coalesce(F.col("staff"), F.lit(0)).cast("long")
+    return counted.select(
+        "department_id", "name", "declared_headcount", staff.alias("staff"),
+        (staff - F.col("declared_headcount")).cast("long").alias("gap"),
+    )
+
+
 def level_rank(level) -> F.Column:
     """1 for lead, 2 senior, 3 middle, 4 jun; NULL for anything else."""
     expr = None
