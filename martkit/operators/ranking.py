@@ -56,22 +56,35 @@ def rows_at_max(df: DataFrame, column: str) -> DataFrame:
     )
 
 
+# Rows per range partition that global numbering aims at.
+ROWS_PER_RANGE = 2_000_000
+
+
+def range_partitions(spark, rows: int | None) -> int:
+    """Range partitions for ``rows`` rows: the shuffle width, or more when the rows need them."""
+    width = shuffle_partitions(spark)
+    return width if rows is None else max(width, -(-int(rows) // ROWS_PER_RANGE))
+
+
 def with_position(
     df: DataFrame,
     order: Sequence[Column],
     position_col: str = "position",
     total_col: str | None = None,
     partitions: int | None = None,
+    rows_hint: int | None = None,
 ) -> DataFrame:
     """Add the 1-based position of every row in the total ``order`` of the whole table.
 
     ``order`` must end with a unique key.  With ``total_col`` the row count of
     the table is added as well, so fractions of the table can be taken without
-    a separate count.
+    a separate count.  ``rows_hint``, an upper bound of the row count that the
+    caller has cheaply (such as the count of the table the rows come from),
+    sizes the range partitions.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    n = partitions or shuffle_partitions(spark)
+    n = partitions or range_partitions(spark, rows_hint)
     numbered = (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
@@ -98,14 +111,15 @@ def with_position(
 
 
 def top_fraction(
-    df: DataFrame, order: Sequence[Column], fraction: float, rounding: str = "half_even"
+    df: DataFrame, order: Sequence[Column], fraction: float, rounding: str = "half_even",
+    rows_hint: int | None = None,
 ) -> DataFrame:
     """The first ``n * fraction`` rows of ``df`` in ``order``.
 
     ``rounding`` is ``'half_even'`` (banker's rounding of ``n * fraction``) or
-    ``'floor'``.
+    ``'floor'``.  ``rows_hint`` is passed to :func:`with_position`.
     """
-    ranked = with_position(df, order, "_position", "_n")
+    ranked = with_position(df, order, "_position", "_n", rows_hint=rows_hint)
     # Exact decimal product: as a double, 25 * 0.1 is 2.5000000000000004 and
     # would round up instead of to the even neighbour.
     scaled = F.col("_n").cast("decimal(20,0)") * F.lit(Decimal(str(fraction)))

@@ -142,7 +142,8 @@ def longest_lived_accounts(
         "account_id", day_span(F.col("created_date"), F.col("last_epoch_s")).alias("days")
     )
     order = [F.desc_nulls_last("days"), F.asc("account_id")]
-    return top_fraction(spans, order, fraction, "half_even").select("account_id", "days")
+    # one span per account: the account count bounds the rows to number
+    return top_fraction(spans, order, fraction, "half_even", accounts.count()).select("account_id", "days")
 
 
 def accounts_with_gender(accounts: DataFrame) -> DataFrame:

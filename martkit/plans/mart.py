@@ -122,7 +122,7 @@ def select_target_audience(mart: DataFrame, fraction: float = 0.5) -> DataFrame:
         F.desc_nulls_last("visits"), F.desc_nulls_last("mean_session_s"),
         F.desc_nulls_last("mean_actions"), F.asc("user_id"), F.asc_nulls_last("account_id"),
     ]
-    return top_fraction(active, order, fraction, "floor").select(*MART_COLUMNS)
+    return top_fraction(active, order, fraction, "floor", mart.count()).select(*MART_COLUMNS)
 
 
 def audience_top_pages(audience: DataFrame, events: DataFrame, k: int = 10) -> DataFrame:

@@ -133,7 +133,7 @@ def employees_by_tenure(emp: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
     """Employees ordered by tenure (days30), longest first, with their position."""
     tenure = employee_tenure(emp, as_of).select("employee_id", "days30")
     order = [F.desc_nulls_last("days30"), F.asc("employee_id")]
-    return with_position(tenure, order).select("employee_id", "days30", "position")
+    return with_position(tenure, order, rows_hint=emp.count()).select("employee_id", "days30", "position")
 
 
 def employees_alphabetical(emp: DataFrame, collation: str | None = None) -> DataFrame:
@@ -145,7 +145,7 @@ def employees_alphabetical(emp: DataFrame, collation: str | None = None) -> Data
     name = F.col("full_name") if collation is None else F.collate("full_name", collation)
     rows = emp.select("employee_id", "full_name", name.alias("_sort_name"))
     order = [F.asc_nulls_last("_sort_name"), F.asc("employee_id")]
-    return with_position(rows, order).select("employee_id", "full_name", "position")
+    return with_position(rows, order, rows_hint=emp.count()).select("employee_id", "full_name", "position")
 
 
 def mean_salary_by_level(emp: DataFrame) -> DataFrame:

@@ -271,3 +271,16 @@ def test_cascade_from_accounts_to_events(spark):
     assert [r["account_id"] for r in left["accounts"].collect()] == [1]
     # the visitors of deleted accounts lose their events, copies included; visitors without accounts keep theirs
     assert sorted(r["event_id"] for r in left["web_events"].collect()) == [3]
+
+
+def test_positions_do_not_depend_on_range_partitions(spark, monkeypatch):
+    from martkit.operators import ranking
+
+    df = spark.createDataFrame([(i % 7, i) for i in range(500)], "k long, id long")
+    order = [F.desc("k"), F.asc("id")]
+    expected = sorted(tuple(r) for r in ranking.with_position(df, order, partitions=1).collect())
+    monkeypatch.setattr(ranking, "ROWS_PER_RANGE", 20)
+    assert ranking.range_partitions(spark, 500) == 25
+    sized = sorted(tuple(r) for r in ranking.with_position(df, order, rows_hint=500).collect())
+    assert sized == expected
+    assert [r[2] for r in sorted(expected, key=lambda r: r[2])] == list(range(1, 501))
