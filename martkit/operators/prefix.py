@@ -28,15 +28,6 @@ from martkit.session import shuffle_partitions
 BUCKET = "_bucket"
 
 
-def quantile_bounds(df: DataFrame, column: str, buckets: int) -> list[float]:
-    """Sorted distinct inner bounds splitting ``column`` into about ``buckets`` ranges."""
-    if buckets <= 1:
-        return []
-    probs = [i / buckets for i in range(1, buckets)]
-    values = df.approxQuantile(column, probs, 1.0 / (4 * buckets))
-    return sorted(set(v for v in values if v is not None))
-
-
 def bucket_of(value: Column, bounds: Sequence[float]) -> Column:
     """Index of the range holding ``value``: the number of bounds <= value.
 
