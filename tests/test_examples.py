@@ -284,3 +284,15 @@ def test_positions_do_not_depend_on_range_partitions(spark, monkeypatch):
     sized = sorted(tuple(r) for r in ranking.with_position(df, order, rows_hint=500).collect())
     assert sized == expected
     assert [r[2] for r in sorted(expected, key=lambda r: r[2])] == list(range(1, 501))
+
+
+def test_ledger_files_without_final_newline(spark, tmp_path):
+    from martkit.sources.text import read_ledger_files
+
+    # hand-written files: one without a final newline, one ending in a blank line
+    (tmp_path / "files" / "ledger_id=5").mkdir(parents=True)
+    (tmp_path / "files" / "ledger_id=5" / "part-0.txt").write_text("1, 2 \n -1")
+    (tmp_path / "files" / "ledger_id=6").mkdir(parents=True)
+    (tmp_path / "files" / "ledger_id=6" / "part-0.txt").write_text("3, 4 \n\n")
+    got = sorted(tuple(r) for r in read_ledger_files(spark, str(tmp_path / "files")).collect())
+    assert got == [(5, 1, "1, 2 "), (5, 2, " -1"), (6, 1, "3, 4 "), (6, 2, "")]
