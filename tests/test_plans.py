@@ -69,3 +69,28 @@ def test_hot_visitor_is_split_over_many_ranges(spark):
     one = sorted(tuple(r) for r in sessions.sessionize(ev, rule=sessions.ELAPSED, buckets=1).collect())
     many = sorted(tuple(r) for r in sessions.sessionize(ev, rule=sessions.ELAPSED, buckets=8).collect())
     assert one == many
+
+
+WRITING = {
+    "build_visitor_mart", "build_visitor_mart_corrected", "select_target_audience", "audience_top_pages",
+    "refresh_visitor_mart", "build_department_report", "apply_bonus_coefficients", "ledger_scheduled_run",
+    "ledger_files_roundtrip",
+}
+
+
+def read_only_jobs():
+    import inspect
+
+    from martkit.jobs import clickstream, ledger, workforce
+
+    for module in (clickstream, workforce, ledger):
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            if fn.__module__ == module.__name__ and name not in WRITING:
+                yield pytest.param(fn, id=name)
+
+
+@pytest.mark.parametrize("job", list(read_only_jobs()))
+def test_no_cross_joins(spark, sf_small, job):
+    text = plan(job(spark, sf_small))
+    assert "CartesianProduct" not in text
+    assert "BroadcastNestedLoopJoin" not in text
