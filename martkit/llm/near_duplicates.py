@@ -8,14 +8,15 @@ certainty.  Nodes that have become small are compared exhaustively on short
 sketches, larger ones branch on.
 
 Candidate links are then confirmed on the full sets.  First only the nearest
-candidate of every set in a node is confirmed; what these links connect needs no
-more links.  Afterwards all candidates between different components are.
+candidates of every set are confirmed; what these links connect needs no more
+links.  Afterwards all candidates between different components are.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,10 @@ TREES = 10
 FIRST_DEPTH, LAST_DEPTH = 3, 6
 # Sets in a node that are compared with each other.
 NODE_SETS = 32
+# Average similarity from which the sets of a large node are dealt out instead of branched.
+DENSE, DEALS = 0.65, 3
+# Nearest candidates of a set that are confirmed before all others.
+NEAREST = 3
 # Minwise tokens of a set.  Two bits of each form the sketch; of 64 pairs of bits, 9.6
 # differ on average at the limit, with a standard deviation of 2.9.
 TOKENS, MOST_DIFFERENT = 64, 21
@@ -95,39 +100,65 @@ def _branch(rows: DataFrame) -> DataFrame:
     return rows.withColumn("node", F.explode(F.array_compact(F.array(child(first), second))))
 
 
+_SUMMARY = ["set_id", "doc", "n", "left", "right"]
+
+
+def _dense_nodes(rows: DataFrame) -> DataFrame:
+    """The nodes of ``rows`` whose sets are similar on average.
+
+    The share p of sets with a given sketch bit tells how many pairs agree in it:
+    p**2 + (1 - p)**2, which is half for unrelated sets and 1 for equal ones.
+    """
+    shares = [F.avg(F.shiftright("left", 2 * i).bitwiseAND(1)) for i in range(32)]
+    agreeing = sum((p * p + (1 - p) * (1 - p) for p in shares), F.lit(0.0)) / len(shares)
+    return rows.groupBy("node").agg((2 * agreeing - 1).alias("alike")).filter(F.col("alike") >= DENSE).select("node")
+
+
+def _dealt_out(rows: DataFrame) -> DataFrame:
+    """Large nodes in random parts of about ``NODE_SETS``, each joined by the node's first set.
+
+    They are dealt out ``DEALS`` times, so that every set meets more of the others.
+    """
+    deal = F.explode(F.array(*map(F.lit, range(DEALS))))
+    part = F.pmod(F.xxhash64("node", "set_id", "deal"), F.ceil(F.col("size") / (NODE_SETS - 1)))
+    dealt = rows.withColumn("deal", deal).withColumn("part", F.xxhash64("node", "deal", part))
+    first = rows.groupBy("node").agg(F.min(F.struct(*_SUMMARY)).alias("first"))
+    parts = dealt.select("node", "part").distinct().join(first, "node")
+    return dealt.select(F.col("part").alias("node"), *_SUMMARY).union(parts.select("part", "first.*"))
+
+
 def small_nodes(sets: DataFrame) -> DataFrame:
     """Branch all sets until their nodes are small: rows of ``node`` and a set's summary.
 
-    Sets still together in a large node at the last depth are alike almost all
-    over.  They are dealt out to parts at random, each joined by the node's first set.
+    Where the sets of a large node are alike on average, branching would not part
+    them.  Each of them has many similar ones there, so they are dealt out at random;
+    so is what is left at the last depth.
     """
-    summary = ["set_id", "doc", "n", "left", "right"]
     rows = sets.withColumn("node", F.explode(F.array(*[F.lit(t).cast("long") for t in range(TREES)])))
     for _ in range(FIRST_DEPTH):
         rows = _branch(rows)
     found = []
     for depth in range(FIRST_DEPTH, LAST_DEPTH + 1):
-        rows = rows.select("node", *summary)
+        rows = rows.select("node", *_SUMMARY)
         sizes = rows.groupBy("node").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
         rows = rows.join(sizes, "node").checkpoint()
         found.append(rows.filter(F.col("size") <= NODE_SETS).drop("size"))
         rows = rows.filter(F.col("size") > NODE_SETS)
-        if depth < LAST_DEPTH:
-            rows = _branch(rows.join(sets.select("set_id", "tokens"), "set_id"))
-    part = F.pmod(F.xxhash64("node", "set_id"), F.ceil(F.col("size") / (NODE_SETS - 1)))
-    dealt = rows.withColumn("part", F.xxhash64("node", part))
-    first = rows.groupBy("node").agg(F.min(F.struct(*summary)).alias("first"))
-    leaders = dealt.select("node", "part").distinct().join(first, "node").select(F.col("part").alias("node"), "first.*")
-    found.append(dealt.drop("node", "size").withColumnRenamed("part", "node"))
-    for more in [*found[1:], leaders]:
-        found[0] = found[0].unionByName(more)
-    return found[0]
+        if rows.isEmpty():
+            break
+        if depth == LAST_DEPTH:
+            found.append(_dealt_out(rows))
+        else:
+            dense = _dense_nodes(rows)
+            found.append(_dealt_out(rows.join(dense, "node", "left_semi")))
+            rows = _branch(rows.join(dense, "node", "left_anti").join(sets.select("set_id", "tokens"), "set_id"))
+    return reduce(DataFrame.unionByName, found)
 
 
 def _candidates(nodes: DataFrame, every: bool) -> DataFrame:
     """Pairs of sets of different components that their sketches allow to be similar.
 
-    ``every``: all such pairs of a node; else the nearest earlier one of each set.
+    ``every``: all such pairs; else the ``NEAREST`` earlier ones of each set.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,17 +182,15 @@ def _candidates(nodes: DataFrame, every: bool) -> DataFrame:
                     other = half[a] ^ half[b]
                     different += np.bitwise_count((other | (other >> np.uint64(1))) & _PAIRS)
                 if every:
-                    pairs.append(np.stack((a, b))[:, different <= MOST_DIFFERENT])
+                    pairs.append(np.stack((a, b, different))[:, different <= MOST_DIFFERENT])
                 else:
                     closer = different < nearest[b]
                     nearest[b[closer]], partner[b[closer]] = different[closer], a[closer]
             if not every:
-                pairs = [np.stack((partner, np.arange(len(rows))))[:, partner >= 0]]
-            a, b = np.concatenate(pairs, axis=1) if pairs else np.zeros((2, 0), np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [rows.field(c).take(pa.array(side)) for side in (a, b) for c in ("set_id", "doc")],
-                ["a", "doc_a", "b", "doc_b"],
-            )
+                pairs = [np.stack((partner, np.arange(len(rows)), nearest))[:, partner >= 0]]
+            a, b, different = np.concatenate(pairs, axis=1) if pairs else np.zeros((3, 0), np.int64)
+            ends = [rows.field(c).take(pa.array(side)) for side in (a, b) for c in ("set_id", "doc")]
+            yield pa.RecordBatch.from_arrays([*ends, pa.array(different)], ["a", "doc_a", "b", "doc_b", "different"])
 
     summary = F.struct("set_id", "doc", "n", "left", "right", "component")
     doc = nodes.schema["doc"].dataType.simpleString()
@@ -169,9 +198,15 @@ def _candidates(nodes: DataFrame, every: bool) -> DataFrame:
         nodes.groupBy("node")
         .agg(F.array_sort(F.collect_list(summary)).alias("sets"))  # NODE_SETS or a few more
         .select("sets")
-        .mapInArrow(run, f"a binary, doc_a {doc}, b binary, doc_b {doc}")
+        .mapInArrow(run, f"a binary, doc_a {doc}, b binary, doc_b {doc}, different long")
+        .distinct()
     )
-    return pairs.distinct()
+    if not every:
+        partners = F.array_sort(F.collect_list(F.struct("different", "a", "doc_a")))  # one a node at most
+        pairs = pairs.groupBy("b", "doc_b").agg(partners.alias("partners")).select(
+            "b", "doc_b", F.explode(F.slice("partners", 1, NEAREST)).alias("nearest")
+        ).select("nearest.*", "b", "doc_b")
+    return pairs.select("a", "doc_a", "b", "doc_b")
 
 
 def _confirmed(pairs: DataFrame, documents: DataFrame) -> DataFrame:
