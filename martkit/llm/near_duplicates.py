@@ -31,13 +31,14 @@ from martkit.session import checkpoint_root
 # Links join sets of which the shared part is at least this percentage of their union.
 SIMILARITY = 80
 # Independent trees: a pair at the limit shares a node of depth 3 in one tree with
-# probability 0.64, and in any of ten with 0.99996.
-TREES = 10
+# probability 0.64.  The trees draw on the same minwise tokens, of which a pair shares a
+# varying part; with so many trees, all but one in some thousands of such pairs meet.
+TREES = 14
 FIRST_DEPTH, LAST_DEPTH = 3, 6
 # Sets in a node that are compared with each other.
 NODE_SETS = 32
 # Average similarity from which the sets of a large node are dealt out instead of branched.
-DENSE, DEALS = 0.65, 3
+DENSE = 0.65
 # Nearest candidates of a set that are confirmed before all others.
 NEAREST = 3
 # Minwise tokens of a set.  Two bits of each form the sketch; of 64 pairs of bits, 9.6
@@ -111,17 +112,13 @@ def _dense_nodes(rows: DataFrame) -> DataFrame:
     """
     shares = [F.avg(F.shiftright("left", 2 * i).bitwiseAND(1)) for i in range(32)]
     agreeing = sum((p * p + (1 - p) * (1 - p) for p in shares), F.lit(0.0)) / len(shares)
-    return rows.groupBy("node").agg((2 * agreeing - 1).alias("alike")).filter(F.col("alike") >= DENSE).select("node")
+    return rows.groupBy("node").agg((2 * agreeing - 1).alias("alike")).filter(F.col("alike") >= DENSE)
 
 
 def _dealt_out(rows: DataFrame) -> DataFrame:
-    """Large nodes in random parts of about ``NODE_SETS``, each joined by the node's first set.
-
-    They are dealt out ``DEALS`` times, so that every set meets more of the others.
-    """
-    deal = F.explode(F.array(*map(F.lit, range(DEALS))))
-    part = F.pmod(F.xxhash64("node", "set_id", "deal"), F.ceil(F.col("size") / (NODE_SETS - 1)))
-    dealt = rows.withColumn("deal", deal).withColumn("part", F.xxhash64("node", "deal", part))
+    """Large nodes in random parts of about ``NODE_SETS``, each joined by the node's first set."""
+    part = F.pmod(F.xxhash64("node", "set_id"), F.ceil(F.col("size") / (NODE_SETS - 1)))
+    dealt = rows.withColumn("part", F.xxhash64("node", part))
     first = rows.groupBy("node").agg(F.min(F.struct(*_SUMMARY)).alias("first"))
     parts = dealt.select("node", "part").distinct().join(first, "node")
     return dealt.select(F.col("part").alias("node"), *_SUMMARY).union(parts.select("part", "first.*"))
@@ -149,9 +146,9 @@ def small_nodes(sets: DataFrame) -> DataFrame:
         if depth == LAST_DEPTH:
             found.append(_dealt_out(rows))
         else:
-            dense = _dense_nodes(rows)
-            found.append(_dealt_out(rows.join(dense, "node", "left_semi")))
-            rows = _branch(rows.join(dense, "node", "left_anti").join(sets.select("set_id", "tokens"), "set_id"))
+            rows = rows.join(_dense_nodes(rows), "node", "left").checkpoint()
+            found.append(_dealt_out(rows.filter("alike is not null")).checkpoint())
+            rows = _branch(rows.filter("alike is null").join(sets.select("set_id", "tokens"), "set_id"))
     return reduce(DataFrame.unionByName, found)
 
 
