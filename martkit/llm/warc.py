@@ -97,8 +97,8 @@ def write_archives(pages: DataFrame, path: str) -> None:
     """Write ``pages`` (``page_id``, ``url``, ``html``) as compressed WARC files under ``path``.
 
     Of pages with equal payloads the one with the smallest id is written in full
-    as a response, the others as revisits that name it.  Spark sizes the files
-    by its advisory partition size.  A null ``html`` is an empty payload.
+    as a response, the others as revisits that name it.  Each task writes
+    one file.  A null ``html`` is an empty payload.
     """
     payload = F.coalesce(F.encode("html", "UTF-8"), F.lit(b""))
     named = pages.select(F.col("page_id").cast("long"), F.col("url"), payload.alias("payload")).withColumn(
@@ -112,7 +112,7 @@ def write_archives(pages: DataFrame, path: str) -> None:
         .drop("copies")
     )
     copies = F.col("first_page").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first_page"))
-    marked = named.join(firsts, "sha", "left").withColumn("revisit", copies).hint("rebalance")
+    marked = named.join(firsts, "sha", "left").withColumn("revisit", copies)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
