@@ -43,7 +43,7 @@ DENSE = 0.65
 NEAREST = 3
 # Minwise tokens of a set.  Two bits of each form the sketch; of 64 pairs of bits, 9.6
 # differ on average at the limit, with a standard deviation of 2.9.
-TOKENS, MOST_DIFFERENT = 64, 21
+TOKENS, MOST_DIFFERENT = 64, 19
 # Documents whose ids are broadcast to pick out their texts; beyond, Spark joins by shuffle.
 BROADCAST_IDS = 1_000_000
 
