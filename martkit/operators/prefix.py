@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from martkit.session import shuffle_partitions
@@ -32,8 +32,19 @@ def bucket_of(value: Column, bounds: Sequence[float]) -> Column:
     """Index of the range holding ``value``: the number of bounds <= value.
 
     Built as a balanced tree of comparisons, so each row makes about
-    log2(len(bounds)) of them.  NULL values fall into bucket 0.
+    log2(len(bounds)) of them.  Beyond ``MAX_TREE_BOUNDS`` bounds the same search
+    runs as a loop over an array.  NULL values fall into bucket 0.
     """
+    if len(bounds) > MAX_TREE_BOUNDS:
+        array = F.array(*[F.lit(b) for b in bounds])
+        steps = F.array(*[F.lit(1 << i) for i in reversed(range(len(bounds).bit_length()))])
+        return F.aggregate(
+            steps,
+            F.lit(0),
+            lambda at, step: F.when(
+                (at + step <= len(bounds)) & (value >= F.get(array, at + step - 1)), at + step
+            ).otherwise(at),
+        )
 
     def build(lo: int, hi: int) -> Column:
         if lo == hi:
@@ -47,9 +58,8 @@ def bucket_of(value: Column, bounds: Sequence[float]) -> Column:
 # Rows per range bucket the automatic sizing aims at: a (group, bucket) slice
 # of a hot group then stays within one task's memory whatever the table size.
 TARGET_ROWS_PER_BUCKET = 1_000_000
-# Up to this many buckets the bounds are quantiles (even for bunched values);
-# beyond it they are equal-width ranges computed with one division per row.
-MAX_QUANTILE_BUCKETS = 512
+# Up to so many bounds a bucket is found by an expression tree, beyond by a loop.
+MAX_TREE_BOUNDS = 512
 
 
 def add_buckets(
@@ -57,29 +67,24 @@ def add_buckets(
 ) -> DataFrame:
     """Add the ``_bucket`` column: the order-preserving range of numeric ``column``.
 
-    One aggregate over ``column`` gives its count, minimum, maximum and
-    quantiles.  Without ``buckets`` the number of ranges follows the data: the
-    session's shuffle width (capped at the quantile limit) with quantile
-    bounds, or, when the rows need more ranges than that (one per
-    ``target_rows``), that many equal-width ranges.  The bounds are written
-    into the plan as constants, so every branch of a plan agrees on them.
+    The bounds are quantiles of ``column``, so the ranges hold about as many rows
+    each however its values are spread.  Without ``buckets`` there are as many
+    ranges as the session's shuffle width, or one per ``target_rows`` if that is
+    more.  The bounds are written into the plan as constants, so every branch of
+    a plan agrees on them.
     """
-    planned = buckets or max(1, min(shuffle_partitions(df.sparkSession), MAX_QUANTILE_BUCKETS))
-    q = min(planned, MAX_QUANTILE_BUCKETS)
-    aggs = [F.count(column).alias("n"), F.min(column).alias("lo"), F.max(column).alias("hi")]
-    if q > 1:
-        aggs.append(F.percentile_approx(column, [i / q for i in range(1, q)], 4 * q).alias("qs"))
-    stats = df.agg(*aggs).first()
-    if buckets is None:
-        wanted = -(-int(stats["n"]) // (target_rows or TARGET_ROWS_PER_BUCKET))
-        buckets = max(planned, wanted)
-    if stats["lo"] is None or buckets <= 1:
+
+    def measured(ranges: int) -> Row:
+        cuts = [i / ranges for i in range(1, ranges)] or [0.5]
+        return df.agg(F.count(column).alias("n"), F.percentile_approx(column, cuts, 4 * ranges).alias("qs")).first()
+
+    planned = buckets or max(1, shuffle_partitions(df.sparkSession))
+    stats = measured(planned)
+    wanted = -(-int(stats["n"]) // (target_rows or TARGET_ROWS_PER_BUCKET))
+    if buckets is None and wanted > planned:
+        planned, stats = wanted, measured(wanted)
+    if not stats["n"] or planned <= 1:
         return df.withColumn(BUCKET, F.lit(0))
-    if buckets > q:
-        lo, hi = int(stats["lo"]), int(stats["hi"])
-        width = max(1, -(-(hi - lo + 1) // buckets))
-        bucket = F.floor((F.col(column) - F.lit(lo)) / F.lit(width)).cast("int")
-        return df.withColumn(BUCKET, F.coalesce(bucket, F.lit(0)))
     return df.withColumn(BUCKET, bucket_of(F.col(column), sorted(set(stats["qs"]))))
 
 

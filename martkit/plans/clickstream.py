@@ -38,11 +38,12 @@ def distinct_events(events: DataFrame, *columns: str) -> DataFrame:
 
 
 def visitor_activity(events: DataFrame) -> DataFrame:
-    """Events per visitor, counting each event once, whatever its action."""
+    """Events per visitor, most active first, counting each event once, whatever its action."""
     return (
         distinct_events(events, "user_id")
         .groupBy("user_id")
         .agg(F.count(F.lit(1)).alias("events"))
+        .orderBy(F.desc("events"), "user_id")
     )
 
 

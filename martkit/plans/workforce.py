@@ -125,8 +125,9 @@ def level_rank(level) -> F.Column:
 
 
 def employees_by_level(emp: DataFrame) -> DataFrame:
-    """Employees with their level rank, lead first."""
-    return emp.select("employee_id", "level", level_rank(F.col("level")).alias("level_rank"))
+    """Employees with their level rank, lead first; levels without a rank come last."""
+    ranked = emp.select("employee_id", "level", level_rank(F.col("level")).alias("level_rank"))
+    return ranked.orderBy(F.asc_nulls_last("level_rank"), "employee_id")
 
 
 def employees_by_tenure(emp: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
@@ -149,14 +150,16 @@ def employees_alphabetical(emp: DataFrame, collation: str | None = None) -> Data
 
 
 def mean_salary_by_level(emp: DataFrame) -> DataFrame:
-    """Exact mean salary per stored level value, rounded half-up to 2 places."""
-    return emp.groupBy("level").agg(exact_mean(F.col("salary"), 2, "decimal(20,2)").alias("mean_salary"))
+    """Exact mean salary per stored level value, rounded half-up to 2 places, highest first."""
+    means = emp.groupBy("level").agg(exact_mean(F.col("salary"), 2, "decimal(20,2)").alias("mean_salary"))
+    return means.orderBy(F.desc_nulls_last("mean_salary"), "level")
 
 
 def mean_tenure_by_level(emp: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
-    """Mean tenure in 30-day-month days per stored level value."""
+    """Mean tenure in 30-day-month days per stored level value, shortest first."""
     age = calendar_age(F.col("start_date"), F.lit(as_of))
-    return emp.groupBy("level").agg(F.avg(age["days30"]).cast("double").alias("mean_days30"))
+    means = emp.groupBy("level").agg(F.avg(age["days30"]).cast("double").alias("mean_days30"))
+    return means.orderBy(F.asc_nulls_last("mean_days30"), "level")
 
 
 def with_bonus(emp: DataFrame, scores: DataFrame) -> DataFrame:

@@ -202,15 +202,15 @@ def test_activity_span_example(spark):
     assert per_flag == [(1, 5, 1), (2, 6, None), (3, 7, -1), (3, 7, -1)]
 
 
-def test_equal_width_buckets_give_the_same_running_sums(spark, monkeypatch):
+def test_many_buckets_give_the_same_running_sums(spark, monkeypatch):
     from martkit.operators import prefix
 
     rows = [(i, i % 3, (i * 7) % 11 if i % 17 else None) for i in range(300)]
     df = spark.createDataFrame(rows, "k long, g long, v long")
     exact = sorted(tuple(r) for r in prefix.running_sums(df, "k", [], ["v"], ["g"], buckets=1).collect())
-    # force the equal-width path: 300 rows at 10 rows per bucket is above the quantile limit
+    # 300 rows at 10 rows per bucket need more bounds than the expression tree may hold
     monkeypatch.setattr(prefix, "TARGET_ROWS_PER_BUCKET", 10)
-    monkeypatch.setattr(prefix, "MAX_QUANTILE_BUCKETS", 4)
+    monkeypatch.setattr(prefix, "MAX_TREE_BOUNDS", 4)
     wide = sorted(tuple(r) for r in prefix.running_sums(df, "k", [], ["v"], ["g"]).collect())
     assert wide == exact
 
