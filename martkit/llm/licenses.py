@@ -173,12 +173,10 @@ class _Notices:
 def sample_paragraphs(documents: DataFrame, text_col: str) -> list[str]:
     """Paragraphs of up to ``SAMPLE_DOCUMENTS`` documents, by smallest hash, without
     those that match a template."""
-    chosen = (
-        documents.select(F.substring(F.col(text_col), 1, 5000).alias("text"))
-        .filter("text is not null")
-        .orderBy(F.xxhash64("text"), "text")
-        .limit(SAMPLE_DOCUMENTS)
-    )
+    texts = documents.select(F.substring(F.col(text_col), 1, 5000).alias("text")).filter("text is not null")
+    order = F.xxhash64("text")
+    smallest = [r[0] for r in texts.select(order.alias("h")).distinct().orderBy("h").limit(SAMPLE_DOCUMENTS).collect()]
+    chosen = texts.filter(order.isin(smallest)).distinct().orderBy(order, "text")
     templates = [set(zip(w, w[1:], strict=False)) for t in TEMPLATES.values() for w in map(words_of, t)]
     found = []
     for row in chosen.collect():
