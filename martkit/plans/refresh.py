@@ -13,9 +13,10 @@ accounts, and recomputes only the mart rows that can have changed:
 The mart is a :class:`~martkit.sources.buckets.BucketedTable` keyed by a hash
 of ``account_id``; a run reads and rewrites only the buckets of affected
 accounts, as version ``run``.  The run number and the last ``received_at``
-processed are kept in a small state table written last, so a run that stops
-part-way is repeated in full on restart and a repeated run with nothing new
-leaves the mart unchanged.
+processed are kept in a small state table written last.  Readers see finished
+runs only.  After a run that stopped part-way, the next one has its number and
+also rewrites every bucket that it left.  A repeated run with nothing new leaves
+the mart unchanged.
 """
 
 from __future__ import annotations
@@ -76,7 +77,8 @@ class MartRefresher:
         return (0, None) if row is None else (row["run"], row["received_through"])
 
     def result(self) -> DataFrame:
-        return self.mart.read()
+        """The mart as of the last completed run."""
+        return self.mart.read(before=self.last_run()[0] + 1)
 
     def run(self, accounts: DataFrame, events: DataFrame, until: dt.datetime | None = None) -> DataFrame:
         """One run over events received up to ``until`` (by default, all of them)."""
@@ -96,7 +98,9 @@ class MartRefresher:
         active_users = arrived.select("user_id").distinct()
         of_active = now.join(active_users, "user_id", "left_semi").select("account_id")
         affected = changed.unionByName(removed).unionByName(of_active).distinct().withColumn("_b", self.bucket())
-        hit = touched(affected, "_b")
+        hit = sorted({*touched(affected, "_b"), *self.mart.holding(run)})
+        moved = changed.unionByName(removed).withColumn("_b", self.bucket())
+        snap_hit = sorted({*touched(moved, "_b"), *self.snapshot.holding(run)})
 
         if hit:
             current = accounts.join(affected.select("account_id"), "account_id", "left_semi")
@@ -105,9 +109,8 @@ class MartRefresher:
             fresh = mart_rows(current, visitor_features(history, ELAPSED), self.as_of)
             kept = self.mart.read(before=run, buckets=hit).join(affected.select("account_id"), "account_id", "left_anti")
             self.mart.write(kept.unionByName(fresh), self.bucket(), run, hit)
-            snap_hit = touched(changed.unionByName(removed).withColumn("_b", self.bucket()), "_b")
-            if snap_hit:
-                self.snapshot.write(now, self.bucket(), run, snap_hit)
+        if snap_hit:
+            self.snapshot.write(now, self.bucket(), run, snap_hit)
         state = self.spark.createDataFrame([(run, until)], STATE)
         self.state.write(state, F.lit(0), run, [0])
         return self.result()

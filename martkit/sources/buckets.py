@@ -71,6 +71,10 @@ class BucketedTable:
                 out[bucket] = usable[-1]
         return out
 
+    def holding(self, version: int) -> list[int]:
+        """The buckets that have ``version``, as a stopped writer may have left them."""
+        return [bucket for bucket, vs in self.versions().items() if version in vs]
+
     # -- reading -------------------------------------------------------------
 
     def empty(self) -> DataFrame:
@@ -107,6 +111,7 @@ class BucketedTable:
             *[F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema.fields],
             F.col(BUCKET), F.lit(True).alias(MARKER),
         )
+        found, self._versions = self.versions(), None  # listed anew if the write fails
         (
             rows.unionByName(markers)
             .withColumn(VERSION, F.lit(version))
@@ -115,7 +120,6 @@ class BucketedTable:
             .partitionBy(BUCKET, VERSION)
             .parquet(self.root)
         )
-        found = self._versions if self._versions is not None else {}
+        self._versions = {b: set(vs) for b, vs in found.items()}
         for b in buckets:
-            found.setdefault(b, set()).add(version)
-        self._versions = found
+            self._versions.setdefault(b, set()).add(version)

@@ -1,76 +1,105 @@
 """Event-feed streams: visit counts, day-part counts and sessions.
 
-The feed is read as a stream of Parquet files.  Copies of an event may arrive
-in any later batch, so the stream first drops repeated ``event_id`` with a
-de-duplication state keyed by ``event_id`` (spread over the state store's
-partitions by hash).  Every later step sees each event once, in the batch it
-first arrived in, whatever its event time: late events simply count in the
-batch they arrive in.
-
-Each result is a :class:`~martkit.sources.buckets.BucketedTable` merged per
-batch: the batch's own aggregate is combined with the current rows of the
-buckets it touches, and those buckets are written as the batch's version.
+The feed is read as a stream of Parquet files.  Copies of an event may arrive in
+any later batch.  They carry the event's own time, so a batch is compared only
+with the stored events of the days it covers, and no state outlives a batch.
+
+A batch adds to a result and rewrites nothing: its new events are stored under
+``events/day=<d>/batch=<b>``, and what they come to (counts, or sessions of their
+own) under ``additions/batch=<b>``.  Reading a result sums the counts, or joins the
+sessions that are close enough.  A replayed batch overwrites what it wrote before.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from martkit.functions.clicks import day_part, event_time
 from martkit.operators.prefix import islands
-from martkit.sources.buckets import BucketedTable
 from martkit.sources.tables import WEB_EVENTS
 from martkit.streaming.common import file_stream, prepare, run_available, touched
 
-VISITS = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("visits", T.LongType())])
-DAY_PARTS = T.StructType([T.StructField("day_part", T.StringType()), T.StructField("events", T.LongType())])
+BATCH = T.StructField("batch", T.LongType())
+EVENTS = T.StructType([
+    *[WEB_EVENTS[c] for c in ("event_id", "user_id", "epoch_s", "action")], T.StructField("day", T.LongType()), BATCH
+])
+VISITS = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("visits", T.LongType()), BATCH])
+DAY_PARTS = T.StructType([T.StructField("day_part", T.StringType()), T.StructField("events", T.LongType()), BATCH])
 SESSIONS = T.StructType([
     T.StructField("user_id", T.LongType()),
     T.StructField("session_start", T.LongType()),
     T.StructField("session_end", T.LongType()),
     T.StructField("events", T.LongType()),
+    BATCH,
 ])
 
 
-def user_bucket(buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64("user_id"), F.lit(buckets)).cast("int")
+def _read(spark: SparkSession, root: str, schema: T.StructType, folders: str = "") -> DataFrame:
+    """Rows of the table at ``root``, or of the ``folders`` pattern in it; none if nothing is there."""
+    try:
+        return spark.read.schema(schema).option("basePath", root).parquet(f"{root}/{folders}")
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+def _in_days(days: Iterable[int], batch: str = "*") -> str:
+    return f"day={{{','.join(map(str, days))}}}/batch={batch}"
+
 
+def store_new_events(batch: DataFrame, root: str, batch_id: int) -> DataFrame:
+    """Store the events of ``batch`` that no earlier batch held, and return them read back.
 
-def new_events(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The feed as a stream of first arrivals: one row per ``event_id``."""
-    return file_stream(spark, source, WEB_EVENTS, max_files_per_trigger).dropDuplicates(["event_id"])
+    Events without a time are kept with those of day 0.
+    """
+    spark = batch.sparkSession
+    day = F.coalesce(F.floor(F.col("epoch_s") / 86_400), F.lit(0)).cast("long")
+    events = batch.withColumn("day", day)
+    days = touched(events, "day")
+    earlier = _read(spark, root, EVENTS, _in_days(days)).filter(F.col("batch") < batch_id)
+    seen = earlier.select(F.col("event_id").alias("_seen"))
+    new = events.dropDuplicates(["event_id"]).join(seen, F.col("event_id").eqNullSafe(F.col("_seen")), "left_anti")
+    (
+        new.select("event_id", "user_id", "epoch_s", "action", "day", F.lit(batch_id).alias("batch"))
+        .hint("rebalance", "day")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("day", "batch")
+        .parquet(root)
+    )
+    return _read(spark, root, EVENTS, _in_days(days, str(batch_id)))
+
+
+def _additions(
+    spark: SparkSession, source: str, output_root: str, checkpoint: str, max_files_per_trigger: int | None,
+    schema: T.StructType, reduced: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Process what has landed; the ``reduced`` new events of every batch so far."""
+    prepare(spark)
+    root = output_root.rstrip("/")
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        new = store_new_events(batch, f"{root}/events", batch_id)
+        reduced(new).write.mode("overwrite").parquet(f"{root}/additions/batch={batch_id}")
 
-def _merge_counts(table: BucketedTable, batch_counts: DataFrame, key: str, value: str,
-                  bucket: F.Column, batch_id: int) -> None:
-    """Add ``batch_counts`` (``key, value``) to the current counts of the touched buckets."""
-    counts = batch_counts.withColumn("_b", bucket)
-    hit = touched(counts, "_b")
-    if not hit:
-        return
-    old = table.read(before=batch_id, buckets=hit)
-    merged = old.unionByName(counts.drop("_b")).groupBy(key).agg(F.sum(value).cast("long").alias(value))
-    table.write(merged, bucket, batch_id, hit)
+    run_available(file_stream(spark, source, WEB_EVENTS, max_files_per_trigger), handle, checkpoint)
+    return _read(spark, f"{root}/additions", schema)
 
 
 def stream_visit_counts(
-    spark: SparkSession, source: str, output_root: str, checkpoint: str,
-    buckets: int = 16, max_files_per_trigger: int | None = None,
+    spark: SparkSession, source: str, output_root: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Keep ``(user_id, visits)`` current: distinct events whose action is exactly ``visit``."""
-    prepare(spark)
-    table = BucketedTable(spark, output_root, VISITS)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.filter(F.col("action") == "visit").groupBy("user_id").agg(
-            F.count(F.lit(1)).alias("visits")
-        )
-        _merge_counts(table, counts, "user_id", "visits", user_bucket(buckets), batch_id)
+    def visits(new: DataFrame) -> DataFrame:
+        return new.filter(F.col("action") == "visit").groupBy("user_id").agg(F.count(F.lit(1)).alias("visits"))
 
-    run_available(new_events(spark, source, max_files_per_trigger), handle, checkpoint)
-    return table.read()
+    added = _additions(spark, source, output_root, checkpoint, max_files_per_trigger, VISITS, visits)
+    return added.groupBy("user_id").agg(F.sum("visits").alias("visits"))
 
 
 def stream_day_part_activity(
@@ -78,56 +107,42 @@ def stream_day_part_activity(
     hours: int = 4, max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Keep distinct events per day part (UTC, pooled over dates) current."""
-    prepare(spark)
-    table = BucketedTable(spark, output_root, DAY_PARTS)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy(day_part(event_time(F.col("epoch_s")), hours).alias("day_part")).agg(
-            F.count(F.lit(1)).alias("events")
-        )
-        _merge_counts(table, counts, "day_part", "events", F.lit(0), batch_id)
+    def activity(new: DataFrame) -> DataFrame:
+        part = day_part(event_time(F.col("epoch_s")), hours).alias("day_part")
+        return new.groupBy(part).agg(F.count(F.lit(1)).alias("events"))
 
-    run_available(new_events(spark, source, max_files_per_trigger), handle, checkpoint)
-    return table.read()
+    added = _additions(spark, source, output_root, checkpoint, max_files_per_trigger, DAY_PARTS, activity)
+    return added.groupBy("day_part").agg(F.sum("events").alias("events"))
 
 
-def merge_sessions(old: DataFrame, events: DataFrame, gap_s: int = 300) -> DataFrame:
-    """Sessions after adding ``events`` (``user_id, event_id, epoch_s``) to ``old`` sessions.
+def merge_sessions(parts: DataFrame, tie: str, gap_s: int = 300) -> DataFrame:
+    """Join the sessions of a visitor that lie at most ``gap_s`` seconds apart or overlap.
 
-    Old sessions and new events become intervals; intervals closer than or at
-    ``gap_s`` seconds merge.  A late event can extend a session, fill the gap
-    between two sessions and join them, or open a session of its own.
+    ``parts`` has ``user_id, session_start, session_end, events``; a single event is a
+    session that starts and ends with it.  ``tie`` tells parts with equal times apart.
+    Parts can be merged in any order and grouping: a late event can extend a session,
+    join two sessions, or open one of its own.
     """
-    intervals = old.select(
-        "user_id", F.col("session_start").alias("_s"), F.col("session_end").alias("_e"),
-        F.col("events").alias("_n"), F.lit(0).alias("_src"), F.col("session_start").alias("_tie"),
-    ).unionByName(events.select(
-        "user_id", F.col("epoch_s").alias("_s"), F.col("epoch_s").alias("_e"),
-        F.lit(1).cast("long").alias("_n"), F.lit(1).alias("_src"), F.col("event_id").alias("_tie"),
-    ))
-    numbered = islands(intervals, ["user_id"], "_s", "_e", ["_src", "_tie"], gap_s, "_island")
+    numbered = islands(parts, ["user_id"], "session_start", "session_end", [tie], gap_s, "_island")
     return numbered.groupBy("user_id", "_island").agg(
-        F.min("_s").alias("session_start"), F.max("_e").alias("session_end"),
-        F.sum("_n").cast("long").alias("events"),
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+        F.sum("events").cast("long").alias("events"),
     ).drop("_island")
 
 
 def stream_sessions(
     spark: SparkSession, source: str, output_root: str, checkpoint: str,
-    gap_s: int = 300, buckets: int = 16, max_files_per_trigger: int | None = None,
+    gap_s: int = 300, max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Keep elapsed-time sessions (``user_id, session_start, session_end, events``) current."""
-    prepare(spark)
-    table = BucketedTable(spark, output_root, SESSIONS)
-    bucket = user_bucket(buckets)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        events = batch.select("user_id", "event_id", "epoch_s").withColumn("_b", bucket)
-        hit = touched(events, "_b")
-        if not hit:
-            return
-        old = table.read(before=batch_id, buckets=hit)
-        table.write(merge_sessions(old, events.drop("_b"), gap_s), bucket, batch_id, hit)
-
-    run_available(new_events(spark, source, max_files_per_trigger), handle, checkpoint)
-    return table.read()
+    def own_sessions(new: DataFrame) -> DataFrame:
+        single = new.select(
+            "user_id", F.col("epoch_s").alias("session_start"), F.col("epoch_s").alias("session_end"),
+            F.lit(1).cast("long").alias("events"), "event_id",
+        )
+        return merge_sessions(single, "event_id", gap_s)
+
+    added = _additions(spark, source, output_root, checkpoint, max_files_per_trigger, SESSIONS, own_sessions)
+    return merge_sessions(added, "batch", gap_s)

@@ -12,8 +12,9 @@ from compare import reference_rows, spark_rows
 from martkit.jobs import clickstream, tables
 from martkit.plans import refresh, sessions
 from martkit.plans.sql import reference_sql
+from martkit.sources.buckets import BucketedTable
 from martkit.sources.roundtrip import append_and_verify
-from martkit.sources.tables import ACCOUNTS, read_table
+from martkit.sources.tables import ACCOUNTS, WEB_EVENTS, read_table
 
 
 @pytest.mark.parametrize("tables_dir", ["sf_small", "odd_dir"])
@@ -107,6 +108,35 @@ def test_refresh_follows_account_changes_and_removals(spark, sf_small, tmp_path)
     assert got.count() == acc.count() - 1
 
 
+@pytest.mark.parametrize("finished", [1, 2])
+def test_refresh_after_a_stopped_run_forgets_what_it_wrote(spark, tmp_path, monkeypatch, finished):
+    def accounts(*born):
+        rows = [(i, 10 + i, "Иванов Иван Иванович", b, dt.date(2020, 1, 1)) for i, b in enumerate(born)]
+        made = spark.createDataFrame(rows, "account_id long, user_id long, full_name string, birth_date date, created_date date")
+        return made.select([F.col(f.name).cast(f.dataType) for f in ACCOUNTS.fields])
+
+    events = spark.createDataFrame(
+        [(i, 10 + i, 1_704_067_200, "visit", 1, "Sport", True, dt.datetime(2024, 1, 1)) for i in range(3)], WEB_EVENTS
+    )
+    right, wrong = dt.date(1975, 5, 5), dt.date(1950, 5, 5)
+    root = str(tmp_path / "m")
+    before = spark_rows(refresh.MartRefresher(spark, root).run(accounts(right, right, right), events))
+    write, done = BucketedTable.write, []
+
+    def stopping(*args):
+        if len(done) == finished:
+            raise RuntimeError("stopped")
+        write(*args)
+        done.append(args)
+
+    monkeypatch.setattr(BucketedTable, "write", stopping)
+    with pytest.raises(RuntimeError, match="stopped"):
+        refresh.MartRefresher(spark, root).run(accounts(right, wrong, right), events)
+    monkeypatch.undo()
+    assert spark_rows(refresh.MartRefresher(spark, root).result()) == before
+    assert spark_rows(refresh.MartRefresher(spark, root).run(accounts(right, right, right), events)) == before
+
+
 def test_parallel_jdbc_read_returns_every_row_once(spark, sf_small):
     from martkit.sources.jdbc import read_jdbc
 

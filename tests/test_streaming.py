@@ -113,14 +113,37 @@ def test_late_event_merges_two_sessions(spark, tmp_path):
 
 def test_merge_sessions_is_partition_independent(spark):
     base = 1_704_067_200
-    old = spark.createDataFrame([(1, base, base + 100, 3), (1, base + 1000, base + 1000, 1)],
-                                "user_id long, session_start long, session_end long, events long")
-    new = spark.createDataFrame([(1, 10, base + 400), (1, 11, base + 700)], "user_id long, event_id long, epoch_s long")
-    for parts in (1, 5):
-        merged = stream_events.merge_sessions(old.repartition(parts), new.repartition(parts))
+    parts = spark.createDataFrame(
+        [(1, base, base + 100, 3, 0), (1, base + 1000, base + 1000, 1, 0), (1, base + 400, base + 400, 1, 1),
+         (1, base + 700, base + 700, 1, 2)],
+        "user_id long, session_start long, session_end long, events long, batch long",
+    )
+    for partitions in (1, 5):
+        merged = stream_events.merge_sessions(parts.repartition(partitions), "batch")
         assert [tuple(r) for r in merged.collect()] == [(1, base, base + 1000, 6)]
 
 
+def test_a_small_batch_on_a_large_table_writes_few_rows(spark, tmp_path):
+    src, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
+    base = 1_704_067_200
+    land(spark, [event(i, i % 100, base + 400 * i) for i in range(2000)], WEB_EVENTS, src)
+    stream_events.stream_sessions(spark, src, out, ck)
+    land(spark, [event(7, 7, base + 2800, received=1), event(5000, 7, base + 2900, received=1)], WEB_EVENTS, src)
+    got = stream_events.stream_sessions(spark, src, out, ck)
+    assert spark.read.parquet(f"{out}/events").filter("batch = 1").count() == 1
+    assert spark.read.parquet(f"{out}/additions").filter("batch = 1").count() == 1
+    assert got.agg(F.sum("events")).first()[0] == 2001
+
+
+def test_replayed_batch_of_events_is_stored_once(spark, tmp_path):
+    root = str(tmp_path / "events")
+    batch = spark.createDataFrame([event(1, 7, 100), event(1, 7, 100, received=5), event(2, 7, None)], WEB_EVENTS)
+    for _ in range(2):
+        assert sorted(r["event_id"] for r in stream_events.store_new_events(batch, root, 3).collect()) == [1, 2]
+    assert stream_events.store_new_events(batch, root, 4).count() == 0
+    assert spark.read.parquet(root).count() == 2
+
+
 def test_stream_dedupes_copies_across_batches(spark, tmp_path):
     src, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
     land(spark, [event(1, 7, 100)], WEB_EVENTS, src)
