@@ -9,7 +9,8 @@ sketches, larger ones branch on.
 
 Candidate links are then confirmed on the full sets.  First only the nearest
 candidates of every set are confirmed; what these links connect needs no more
-links.  Afterwards all candidates between different components are.
+links.  Afterwards all candidates between different components are, in blocks that
+hold each full set once instead of once a pair.
 """
 
 from __future__ import annotations
@@ -101,7 +102,7 @@ def _branch(rows: DataFrame) -> DataFrame:
     return rows.withColumn("node", F.explode(F.array_compact(F.array(child(first), second))))
 
 
-_SUMMARY = ["set_id", "doc", "n", "left", "right"]
+_SUMMARY = ["set_id", "n", "left", "right"]
 
 
 def _dense_nodes(rows: DataFrame) -> DataFrame:
@@ -152,84 +153,141 @@ def small_nodes(sets: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, found)
 
 
-def _candidates(nodes: DataFrame, every: bool) -> DataFrame:
-    """Pairs of sets of different components that their sketches allow to be similar.
+def _alike(node: np.ndarray, rows: pa.StructArray) -> np.ndarray:
+    """Pairs of different components in a node that their sketches allow to be similar.
 
-    ``every``: all such pairs; else the ``NEAREST`` earlier ones of each set.
+    ``node`` numbers the node of each row, in order.  The result has three rows: the
+    positions of both sets and the number of sketch places in which they differ.
     """
+    component = rows.field("component").dictionary_encode().indices.to_numpy()
+    n = rows.field("n").to_numpy()
+    halves = [rows.field(h).to_numpy().view(np.uint64) for h in ("left", "right")]
+    pairs = [np.zeros((3, 0), np.int64)]
+    for lag in range(1, np.unique(node, return_counts=True)[1].max(initial=0)):
+        b = np.flatnonzero((node[lag:] == node[:-lag]) & (component[lag:] != component[:-lag])) + lag
+        b = b[100 * np.minimum(n[b - lag], n[b]) >= SIMILARITY * np.maximum(n[b - lag], n[b])]
+        different = np.zeros(len(b), np.int64)
+        for half in halves:
+            other = half[b - lag] ^ half[b]
+            different += np.bitwise_count((other | (other >> np.uint64(1))) & _PAIRS)
+        pairs.append(np.stack((b - lag, b, different))[:, different <= MOST_DIFFERENT])
+    return np.concatenate(pairs, axis=1)
+
+
+def _in_nodes(nodes: DataFrame, choose: Callable[[np.ndarray, pa.StructArray], pa.RecordBatch], made: str) -> DataFrame:
+    """Apply ``choose`` to the pairs of :func:`_alike` and the rows, many whole nodes at a time."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = batch.column("sets")
-            rows = lists.flatten()
-            lengths = lists.value_lengths().to_numpy(zero_copy_only=False)
-            node = np.repeat(np.arange(len(lists)), lengths)
-            component = rows.field("component").dictionary_encode().indices.to_numpy()
-            n = rows.field("n").to_numpy()
-            halves = [rows.field(h).to_numpy().view(np.uint64) for h in ("left", "right")]
-            nearest, partner = np.full(len(rows), MOST_DIFFERENT + 1), np.full(len(rows), -1)
-            pairs = []
-            for lag in range(1, lengths.max(initial=0)):
-                b = np.flatnonzero((node[lag:] == node[:-lag]) & (component[lag:] != component[:-lag])) + lag
-                a = b - lag
-                fits = 100 * np.minimum(n[a], n[b]) >= SIMILARITY * np.maximum(n[a], n[b])
-                a, b = a[fits], b[fits]
-                different = np.zeros(len(a), np.int64)
-                for half in halves:
-                    other = half[a] ^ half[b]
-                    different += np.bitwise_count((other | (other >> np.uint64(1))) & _PAIRS)
-                if every:
-                    pairs.append(np.stack((a, b, different))[:, different <= MOST_DIFFERENT])
-                else:
-                    closer = different < nearest[b]
-                    nearest[b[closer]], partner[b[closer]] = different[closer], a[closer]
-            if not every:
-                pairs = [np.stack((partner, np.arange(len(rows)), nearest))[:, partner >= 0]]
-            a, b, different = np.concatenate(pairs, axis=1) if pairs else np.zeros((3, 0), np.int64)
-            ends = [rows.field(c).take(pa.array(side)) for side in (a, b) for c in ("set_id", "doc")]
-            yield pa.RecordBatch.from_arrays([*ends, pa.array(different)], ["a", "doc_a", "b", "doc_b", "different"])
-
-    summary = F.struct("set_id", "doc", "n", "left", "right", "component")
-    doc = nodes.schema["doc"].dataType.simpleString()
-    pairs = (
-        nodes.groupBy("node")
-        .agg(F.array_sort(F.collect_list(summary)).alias("sets"))  # NODE_SETS or a few more
-        .select("sets")
-        .mapInArrow(run, f"a binary, doc_a {doc}, b binary, doc_b {doc}, different long")
-        .distinct()
-    )
-    if not every:
-        partners = F.array_sort(F.collect_list(F.struct("different", "a", "doc_a")))  # one a node at most
-        pairs = pairs.groupBy("b", "doc_b").agg(partners.alias("partners")).select(
-            "b", "doc_b", F.explode(F.slice("partners", 1, NEAREST)).alias("nearest")
-        ).select("nearest.*", "b", "doc_b")
-    return pairs.select("a", "doc_a", "b", "doc_b")
+            node = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False))
+            yield choose(_alike(node, lists.flatten()), lists.flatten())
 
+    summary = F.struct(*_SUMMARY, "component")
+    sets = F.array_sort(F.collect_list(summary)).alias("sets")  # NODE_SETS or a few more
+    return nodes.groupBy("node").agg(sets).select("sets").mapInArrow(run, made).distinct()
 
-def _confirmed(pairs: DataFrame, documents: DataFrame) -> DataFrame:
-    """The pairs whose full sets are similar; ``documents`` has ``doc`` and ``text``."""
-    pairs = pairs.checkpoint()
-    docs = pairs.select(F.col("doc_a").alias("doc")).union(pairs.select("doc_b")).distinct()
+
+def _nearest(nodes: DataFrame) -> DataFrame:
+    """The ``NEAREST`` earlier candidates ``a`` of each set ``b``."""
+
+    def choose(pairs: np.ndarray, rows: pa.StructArray) -> pa.RecordBatch:
+        pairs = pairs[:, np.lexsort((pairs[0], pairs[2], pairs[1]))]
+        a, b, different = pairs[:, np.unique(pairs[1], return_index=True)[1]]  # one a node
+        ids = rows.field("set_id")
+        return pa.RecordBatch.from_arrays(
+            [ids.take(pa.array(a)), ids.take(pa.array(b)), pa.array(different)], ["a", "b", "different"]
+        )
+
+    partners = F.array_sort(F.collect_list(F.struct("different", "a"))).alias("partners")
+    pairs = _in_nodes(nodes, choose, "a binary, b binary, different long").groupBy("b").agg(partners)
+    return pairs.select(F.explode(F.slice("partners.a", 1, NEAREST)).alias("a"), "b")
+
+
+def _open_blocks(nodes: DataFrame) -> DataFrame:
+    """Blocks of sets that candidate links between different components connect in a node.
+
+    A row is a set in a block, so there are never more rows than in ``nodes``, however
+    many pairs they form.  Equal blocks of several nodes are one.
+    """
+
+    def choose(pairs: np.ndarray, rows: pa.StructArray) -> pa.RecordBatch:
+        a, b, _ = pairs
+        first = np.arange(len(rows))
+        while (first[a] != first[b]).any():
+            lower = np.minimum(first[a], first[b])
+            np.minimum.at(first, a, lower)
+            np.minimum.at(first, b, lower)
+        members = np.union1d(a, b)
+        members = members[np.argsort(first[members], kind="stable")]
+        starts = np.flatnonzero(np.diff(first[members], prepend=-1))
+        ids = rows.field("set_id").take(pa.array(members)).to_pylist()
+        blocks = []
+        for start, end in zip(starts, [*starts[1:], len(members)]):
+            blocks += [hashlib.blake2b(b"".join(ids[start:end]), digest_size=16).digest()] * (end - start)
+        columns = [rows.field(c).take(pa.array(members)) for c in (*_SUMMARY, "component")]
+        return pa.RecordBatch.from_arrays([pa.array(blocks, pa.binary()), *columns], ["block", *_SUMMARY, "component"])
+
+    return _in_nodes(nodes, choose, "block binary, set_id binary, n long, left long, right long, component binary")
+
+
+def _full_sets(ids: DataFrame, sets: DataFrame, documents: DataFrame) -> DataFrame:
+    """``set_id`` and ``shingles`` of the sets among ``ids``, each read from one document's text."""
+    docs = sets.join(ids.distinct(), "set_id", "left_semi").select(F.col("doc").alias("wanted")).checkpoint()
     if docs.count() <= BROADCAST_IDS:
         docs = F.broadcast(docs)
-    wanted = docs.withColumnRenamed("doc", "wanted")
-    texts = documents.join(wanted, F.col("doc").eqNullSafe(F.col("wanted")), "left_semi").checkpoint()
+    texts = documents.join(docs, F.col("doc").eqNullSafe(F.col("wanted")), "left_semi").select("text")
+
+    def worker() -> Callable:
+        def compute(batch: list[str | None]) -> list:
+            found = [shingles(t) for t in batch]
+            return [list(map(set_id, found)), [f.view(np.int64) for f in found]]
+
+        return compute
+
+    full = with_text_features(texts, "text", "set_id binary, shingles array<long>", worker)
+    return full.filter("set_id is not null").groupBy("set_id").agg(F.first("shingles").alias("shingles")).checkpoint()
+
+
+def _full(column: pa.Array, i: int) -> np.ndarray:
+    return column[i].values.to_numpy().view(np.uint64)
+
+
+def _confirmed_pairs(pairs: DataFrame, sets: DataFrame, documents: DataFrame) -> DataFrame:
+    """The pairs ``a`` and ``b`` whose full sets are similar."""
+    pairs = pairs.checkpoint()
+    full = _full_sets(pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")), sets, documents)
     for side in "ab":
-        own = texts.select(F.col("doc").alias("own"), F.col("text").alias(f"text_{side}"))
-        pairs = pairs.join(own, F.col(f"doc_{side}").eqNullSafe(F.col("own"))).drop("own", f"doc_{side}")
+        pairs = pairs.join(full.select(F.col("set_id").alias(side), F.col("shingles").alias(f"full_{side}")), side)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = [batch.column(c) for c in ("a", "text_a", "b", "text_b")]
-            links = []
-            for i in range(batch.num_rows):
-                a, text_a, b, text_b = (c[i].as_py() for c in columns)
-                one, other = shingles(text_a), shingles(text_b)
-                # A repeated id brings other texts too; only those of the pair count.
-                links.append(similar(one, other) and set_id(one) == a and set_id(other) == b)
+            a, b = batch.column("full_a"), batch.column("full_b")
+            links = [similar(_full(a, i), _full(b, i)) for i in range(batch.num_rows)]
             yield batch.select(["a", "b"]).filter(pa.array(links, pa.bool_()))
 
-    return pairs.mapInArrow(run, "a binary, b binary")
+    return pairs.select("a", "b", "full_a", "full_b").mapInArrow(run, "a binary, b binary")
+
+
+def _confirmed_blocks(blocks: DataFrame, sets: DataFrame, documents: DataFrame) -> DataFrame:
+    """Links that connect whatever similar full sets in a block connect."""
+    blocks = blocks.checkpoint()
+    full = _full_sets(blocks.select("set_id"), sets, documents)
+
+    def run(block: pa.Table) -> pa.Table:
+        rows = block.combine_chunks().to_batches()[0].to_struct_array()
+        ids, full = rows.field("set_id"), rows.field("shingles")
+        component = rows.field("component").dictionary_encode().indices.to_numpy().copy()
+        pairs = _alike(np.zeros(len(rows), np.int64), rows)
+        links = []
+        for a, b, _ in pairs[:, np.argsort(pairs[2], kind="stable")].T:
+            if component[a] != component[b] and similar(_full(full, a), _full(full, b)):
+                component[component == component[b]] = component[a]
+                links.append((a, b))
+        a, b = np.array(links, np.int64).reshape(-1, 2).T
+        return pa.table({"a": ids.take(pa.array(a)), "b": ids.take(pa.array(b))})
+
+    return blocks.join(full, "set_id").groupBy("block").applyInArrow(run, "a binary, b binary")
 
 
 def find_near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -253,13 +311,13 @@ def find_near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col:
     summary = [F.first(c).alias(c) for c in ("n", "tokens", "left", "right")]
     sets = rows.filter("set_id is not null").groupBy("set_id").agg(F.min("doc").alias("doc"), *summary).checkpoint()
     nodes = small_nodes(sets)
-    links = _confirmed(_candidates(nodes.withColumn("component", F.col("set_id")), every=False), texts).checkpoint()
+    links = _confirmed_pairs(_nearest(nodes.withColumn("component", F.col("set_id"))), sets, texts).checkpoint()
     joined = connected_components(links)
     component = F.coalesce("component", "set_id").alias("component")
     regrouped = nodes.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").select(
         *nodes.columns, component
     )
-    more = _confirmed(_candidates(regrouped, every=True), texts)
+    more = _confirmed_blocks(_open_blocks(regrouped), sets, texts)
     joined = connected_components(links.union(more)).withColumnRenamed("node", "set_id")
     classes = sets.select("set_id", "doc").join(joined, "set_id", "left").select("set_id", "doc", component)
     lowest = classes.groupBy("component").agg(F.min("doc").alias("component_id"))
