@@ -1,4 +1,4 @@
-"""Stream sources, triggers and state settings shared by the streaming jobs."""
+"""Stream sources and triggers shared by the streaming jobs."""
 
 from __future__ import annotations
 
@@ -7,23 +7,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from martkit.session import configure
-
-# State kept for de-duplication holds every key ever seen; RocksDB keeps it
-# on local disk with bounded memory instead of on the JVM heap.
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-HEAP_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
-PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
-
-
-def prepare(spark: SparkSession) -> SparkSession:
-    """Session settings for streaming jobs: the common ones plus the RocksDB state store,
-    unless the session already names a store of its own."""
-    configure(spark)
-    if spark.conf.get(PROVIDER_KEY, HEAP_PROVIDER) == HEAP_PROVIDER:
-        spark.conf.set(PROVIDER_KEY, ROCKSDB_PROVIDER)
-    return spark
-
 
 def file_stream(
     spark: SparkSession, source: str, schema: T.StructType, max_files_per_trigger: int | None = None

@@ -21,8 +21,9 @@ from pyspark.sql.utils import AnalysisException
 
 from martkit.functions.clicks import day_part, event_time
 from martkit.operators.prefix import islands
+from martkit.session import configure
 from martkit.sources.tables import WEB_EVENTS
-from martkit.streaming.common import file_stream, prepare, run_available, touched
+from martkit.streaming.common import file_stream, run_available, touched
 
 BATCH = T.StructField("batch", T.LongType())
 EVENTS = T.StructType([
@@ -79,7 +80,7 @@ def _additions(
     schema: T.StructType, reduced: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """Process what has landed; the ``reduced`` new events of every batch so far."""
-    prepare(spark)
+    configure(spark)
     root = output_root.rstrip("/")
 
     def handle(batch: DataFrame, batch_id: int) -> None:

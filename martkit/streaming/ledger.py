@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martkit.operators.prefix import running_sums
+from martkit.session import configure
 from martkit.sources.buckets import BucketedTable
 from martkit.sources.tables import LEDGER_ENTRIES
-from martkit.streaming.common import file_stream, prepare, run_available, touched
+from martkit.streaming.common import file_stream, run_available, touched
 
 ROWS = T.StructType([
     T.StructField("seq", T.LongType()),
@@ -113,7 +114,7 @@ def incremental_ledger_load(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Load every entry file available under ``source`` and return the balance table."""
-    prepare(spark)
+    configure(spark)
     table = LedgerTable(spark, output_root, width)
     stream = file_stream(spark, source, LEDGER_ENTRIES, max_files_per_trigger)
     run_available(stream, table.apply, checkpoint)
