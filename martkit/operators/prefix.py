@@ -101,9 +101,10 @@ def running_sums(
     one, ordered by ``key`` then ``ties`` within each ``group``.
 
     ``key`` must be numeric; ``(key, *ties)`` must be unique within a group.
+    Ranges that :func:`add_buckets` has already added for ``key`` are used as they are.
     """
     order = [F.col(key), *[F.col(t) for t in ties]]
-    bucketed = add_buckets(df, key, buckets)
+    bucketed = df if BUCKET in df.columns else add_buckets(df, key, buckets)
     part = [*group, BUCKET]
     upto = Window.partitionBy(*part).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
@@ -182,6 +183,6 @@ def islands(
         carry = F.broadcast(carry)  # one row per bucket: bounded by ``buckets``
     prev_max = F.greatest(F.col("_max_in"), F.col("_carry"))
     opens = (prev_max.isNull() | (F.col(start) > prev_max + F.lit(gap))).cast("long")
-    marked = inner.join(carry, part, "inner").withColumn("_opens", opens).drop(BUCKET, "_max_in", "_carry")
+    marked = inner.join(carry, part, "inner").withColumn("_opens", opens).drop("_max_in", "_carry")
     counted = running_sums(marked, start, [end, *ties], ["_opens"], group, buckets)
     return counted.withColumn(island_col, F.col("_opens_sum")).drop("_opens", "_opens_sum", "_opens_count")

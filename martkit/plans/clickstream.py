@@ -326,26 +326,19 @@ def visit_counts(events: DataFrame) -> DataFrame:
     )
 
 
-def approx_page_reach(events: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """Approximate distinct visitors per page.
+def approx_page_reach(events: DataFrame, log_entries: int = 14) -> DataFrame:
+    """Approximate distinct visitors per page, from one theta sketch a page.
 
-    Each page first gets a HyperLogLog++ estimate, which needs one small
-    sketch per page and partition in the shuffle.  Pages estimated below
-    ``exact_below`` visitors are then counted exactly from their own events;
-    the few heavy pages, which hold most of the traffic, keep the estimate.
+    A sketch keeps up to about ``2**log_entries`` visitors, and is exact until
+    then; beyond, its standard error is below 1% at the default size.  Sketches
+    merge, so a busy page costs one sketch per task in the shuffle.
     """
-    ev = events.filter(F.col("page_id").isNotNull()).select("page_id", "user_id")
-    estimate = ev.groupBy("page_id").agg(F.approx_count_distinct("user_id", rsd).alias("est"))
-    small = estimate.filter(F.col("est") < exact_below).select("page_id")
-    exact = (
-        ev.join(small, "page_id", "left_semi")
+    sketch = F.theta_sketch_agg("user_id", log_entries)
+    return (
+        events.filter(F.col("page_id").isNotNull())
         .groupBy("page_id")
-        .agg(F.count_distinct("user_id").cast("double").alias("visitors"))
-    )
-    large = estimate.filter(F.col("est") >= exact_below).select(
-        "page_id", F.col("est").cast("double").alias("visitors")
+        .agg(F.theta_sketch_estimate(sketch).cast("double").alias("visitors"))
     )
-    return exact.unionByName(large)
 
 
 def segment_day_part_activity(accounts: DataFrame, events: DataFrame, hours: int = 4) -> DataFrame:

@@ -270,8 +270,8 @@ def _level_counts() -> list[F.Column]:
 
 def department_level_counts(emp: DataFrame, dept: DataFrame) -> DataFrame:
     """Headcount per exact level value in each known department with staff."""
-    staffed = emp.join(dept.select("department_id"), "department_id", "left_semi")
-    return staffed.groupBy("department_id").agg(*_level_counts())
+    counts = emp.groupBy("department_id").agg(*_level_counts())
+    return counts.join(dept.select("department_id"), "department_id", "left_semi")
 
 
 def grades_per_employee(scores: DataFrame) -> DataFrame:
@@ -340,21 +340,15 @@ def department_report(
     by joining on the department id (indexed payroll, grade counts, bonus
     totals) are NULL for staff without a department.
     """
-    known = dept.select("department_id", F.lit(True).alias("_known"))
     rows = (
         indexed_pay(emp, scores)
         .withColumn("days30", calendar_age(F.col("start_date"), F.lit(as_of))["days30"])
         .join(grades_per_employee(scores), "employee_id", "left")
-        .join(known, "department_id", "left")
     )
-    level_counts = [
-        F.count_if((F.col("level") == lvl) & F.col("_known").isNotNull()).alias(lvl)
-        for lvl in ("jun", "middle", "senior", "lead")
-    ]
     agg = rows.groupBy("department_id").agg(
         F.avg("days30").cast("double").alias("mean_days30"),
         exact_mean(F.col("salary"), 2, "decimal(20,2)").alias("mean_salary"),
-        *level_counts,
+        *_level_counts(),
         F.sum("salary").cast("long").alias("payroll"),
         _indexed_payroll_expr().alias("indexed_payroll"),
         *_grade_sums(),
@@ -369,11 +363,16 @@ def department_report(
         "indexed_total_pay", (F.col("indexed_payroll") + F.col("bonus_total")).cast("decimal(38,1)")
     ).withColumn("uplift_pct", ratio_percent(F.col("indexed_total_pay"), F.col("total_pay")))
     described = dept.select(
-        "department_id", F.col("name").alias("department"), "manager", "declared_headcount"
+        "department_id", F.col("name").alias("department"), "manager", "declared_headcount",
+        F.lit(True).alias("_known"),
     )
+    known_counts = [
+        F.when(F.col("_known"), F.col(lvl)).otherwise(F.lit(0)).alias(lvl)
+        for lvl in ("jun", "middle", "senior", "lead")
+    ]
     return agg.join(described, "department_id", "left").select(
         "department_id", "department", "manager", "declared_headcount", "mean_days30",
-        "mean_salary", "jun", "middle", "senior", "lead", "payroll", "indexed_payroll",
+        "mean_salary", *known_counts, "payroll", "indexed_payroll",
         *[f"grade_{g.lower()}" for g in GRADES], "mean_bonus_coef", "bonus_total", "total_pay",
         "indexed_total_pay", "uplift_pct",
     )

@@ -63,6 +63,21 @@ def test_probe_roundtrip_keeps_values_and_doubles_on_second_run(spark, tmp_path)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(rows * 2, key=str)
 
 
+def test_probe_job_adds_to_a_named_target(spark, sf_small, tmp_path):
+    counts = [tables.probe_table_roundtrip(spark, sf_small, str(tmp_path / "t")).first()["row_count"] for _ in "ab"]
+    assert counts[0] > 0 and counts[1] == 2 * counts[0]
+
+
+def test_database_append_creates_the_table_and_adds_rows(spark):
+    from martkit.sources.jdbc import append_jdbc, read_jdbc
+
+    url = f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    for _ in range(2):
+        append_jdbc(spark.range(3), url, "ADDED", props)
+    assert sorted(r[0] for r in read_jdbc(spark, url, "ADDED", props).collect()) == [0, 0, 1, 1, 2, 2]
+
+
 def test_roundtrip_job_matches_reference(spark, sf_small):
     expected_cols, expected = reference_rows(sf_small, reference_sql()["probe_table_roundtrip"])
     assert spark_rows(tables.probe_table_roundtrip(spark, sf_small)) == (expected_cols, expected)
