@@ -2,8 +2,9 @@
 
 Large and small stars alternate: every node's higher, then lower neighbours are
 attached to the smallest node around it, until each component is one star
-around its smallest member.  Every round is a few joins and aggregates over the
-edges, and its result is checkpointed.
+around its smallest member.  Edges lead from the higher node ``a`` to the lower
+``b`` throughout.  Every round is two joins and three aggregates over them, and
+its result is checkpointed.
 """
 
 from __future__ import annotations
@@ -12,10 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _to_smallest(edges: DataFrame) -> DataFrame:
-    """Each edge with the smallest of ``a`` and its neighbours as ``low``."""
-    lowest = edges.groupBy("a").agg(F.min("b").alias("low"))
-    return edges.join(lowest.select("a", F.least("a", "low").alias("low")), "a")
+def _lowest(edges: DataFrame) -> DataFrame:
+    """The smallest lower neighbour of every node that has one."""
+    return edges.groupBy("a").agg(F.min("b").alias("low"))
 
 
 def _fingerprint(edges: DataFrame) -> tuple:
@@ -33,16 +33,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = edges.filter("a <> b").select(high.alias("a"), low.alias("b")).distinct().checkpoint()
     before, now = None, _fingerprint(edges)
     while before != now:
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = _to_smallest(both).filter("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-        small = _to_smallest(large)
-        edges = (
-            small.select(F.col("b").alias("a"), F.col("low").alias("b"))
-            .unionByName(small.select("a", F.col("low").alias("b")))
-            .filter("a <> b")
-            .distinct()
-            .checkpoint()
-        )
+        lower = _lowest(edges).withColumnRenamed("a", "b")
+        large = edges.join(lower, "b", "left").select("a", F.coalesce("low", "b").alias("b"))
+        centres = _lowest(large)
+        small = large.join(centres, "a").filter("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        edges = small.union(centres).distinct().checkpoint()
         before, now = now, _fingerprint(edges)
     stars = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
     centres = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()

@@ -105,24 +105,24 @@ def _branch(rows: DataFrame) -> DataFrame:
 _SUMMARY = ["set_id", "n", "left", "right"]
 
 
-def _dense_nodes(rows: DataFrame) -> DataFrame:
-    """The nodes of ``rows`` whose sets are similar on average.
+def _with_likeness(rows: DataFrame) -> DataFrame:
+    """Add how similar the sets of a node are on average, and the node's first set.
 
     The share p of sets with a given sketch bit tells how many pairs agree in it:
     p**2 + (1 - p)**2, which is half for unrelated sets and 1 for equal ones.
     """
     shares = [F.avg(F.shiftright("left", 2 * i).bitwiseAND(1)) for i in range(32)]
     agreeing = sum((p * p + (1 - p) * (1 - p) for p in shares), F.lit(0.0)) / len(shares)
-    return rows.groupBy("node").agg((2 * agreeing - 1).alias("alike")).filter(F.col("alike") >= DENSE)
+    first = F.min(F.struct(*_SUMMARY))
+    return rows.join(rows.groupBy("node").agg((2 * agreeing - 1).alias("alike"), first.alias("first")), "node")
 
 
 def _dealt_out(rows: DataFrame) -> DataFrame:
     """Large nodes in random parts of about ``NODE_SETS``, each joined by the node's first set."""
     part = F.pmod(F.xxhash64("node", "set_id"), F.ceil(F.col("size") / (NODE_SETS - 1)))
     dealt = rows.withColumn("part", F.xxhash64("node", part))
-    first = rows.groupBy("node").agg(F.min(F.struct(*_SUMMARY)).alias("first"))
-    parts = dealt.select("node", "part").distinct().join(first, "node")
-    return dealt.select(F.col("part").alias("node"), *_SUMMARY).union(parts.select("part", "first.*"))
+    firsts = dealt.select("part", "first.*").distinct()
+    return dealt.select(F.col("part").alias("node"), *_SUMMARY).union(firsts)
 
 
 def small_nodes(sets: DataFrame) -> DataFrame:
@@ -144,12 +144,10 @@ def small_nodes(sets: DataFrame) -> DataFrame:
         rows = rows.filter(F.col("size") > NODE_SETS)
         if rows.isEmpty():
             break
-        if depth == LAST_DEPTH:
-            found.append(_dealt_out(rows))
-        else:
-            rows = rows.join(_dense_nodes(rows), "node", "left").checkpoint()
-            found.append(_dealt_out(rows.filter("alike is not null")).checkpoint())
-            rows = _branch(rows.filter("alike is null").join(sets.select("set_id", "tokens"), "set_id"))
+        rows = _with_likeness(rows).checkpoint()
+        dense = (F.col("alike") >= DENSE) | F.lit(depth == LAST_DEPTH)
+        found.append(_dealt_out(rows.filter(dense)).checkpoint())
+        rows = _branch(rows.filter(~dense).join(sets.select("set_id", "tokens"), "set_id"))
     return reduce(DataFrame.unionByName, found)
 
 
@@ -270,14 +268,14 @@ def _confirmed_pairs(pairs: DataFrame, sets: DataFrame, documents: DataFrame) ->
 
 
 def _confirmed_blocks(blocks: DataFrame, sets: DataFrame, documents: DataFrame) -> DataFrame:
-    """Links that connect whatever similar full sets in a block connect."""
+    """Links between the components that similar full sets in a block connect."""
     blocks = blocks.checkpoint()
     full = _full_sets(blocks.select("set_id"), sets, documents)
 
     def run(block: pa.Table) -> pa.Table:
         rows = block.combine_chunks().to_batches()[0].to_struct_array()
-        ids, full = rows.field("set_id"), rows.field("shingles")
-        component = rows.field("component").dictionary_encode().indices.to_numpy().copy()
+        ids, full = rows.field("component"), rows.field("shingles")
+        component = ids.dictionary_encode().indices.to_numpy().copy()
         pairs = _alike(np.zeros(len(rows), np.int64), rows)
         links = []
         for a, b, _ in pairs[:, np.argsort(pairs[2], kind="stable")].T:
@@ -312,14 +310,13 @@ def find_near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col:
     sets = rows.filter("set_id is not null").groupBy("set_id").agg(F.min("doc").alias("doc"), *summary).checkpoint()
     nodes = small_nodes(sets)
     links = _confirmed_pairs(_nearest(nodes.withColumn("component", F.col("set_id"))), sets, texts).checkpoint()
-    joined = connected_components(links)
+    joined = connected_components(links).withColumnRenamed("node", "set_id")
     component = F.coalesce("component", "set_id").alias("component")
-    regrouped = nodes.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").select(
-        *nodes.columns, component
-    )
-    more = _confirmed_blocks(_open_blocks(regrouped), sets, texts)
-    joined = connected_components(links.union(more)).withColumnRenamed("node", "set_id")
+    regrouped = nodes.join(joined, "set_id", "left").select(*nodes.columns, component)
+    merged = connected_components(_confirmed_blocks(_open_blocks(regrouped), sets, texts))
+    merged = merged.select(F.col("node").alias("component"), F.col("component").alias("whole"))
     classes = sets.select("set_id", "doc").join(joined, "set_id", "left").select("set_id", "doc", component)
+    classes = classes.join(merged, "component", "left").withColumn("component", F.coalesce("whole", "component"))
     lowest = classes.groupBy("component").agg(F.min("doc").alias("component_id"))
     classes = classes.join(lowest, "component").select("set_id", "component_id")
     found = rows.select("doc", "n", "set_id").join(classes, "set_id", "left")
