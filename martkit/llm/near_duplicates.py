@@ -5,12 +5,13 @@ sets recursively: every tree node selects one or two minwise tokens (1.25 on
 average, one over the similarity sought), and a set follows the branches named by
 its own values there.  Similar sets share a path in some tree with near
 certainty.  Nodes that have become small are compared exhaustively on short
-sketches, larger ones branch on.
+sketches, larger ones branch on as long as that parts their sets.
 
 Candidate links are then confirmed on the full sets.  First only the nearest
-candidates of every set are confirmed; what these links connect needs no more
-links.  Afterwards all candidates between different components are, in blocks that
-hold each full set once instead of once a pair.
+candidates of every set are confirmed, in large nodes among random parts; what these
+links connect needs no more links.  Afterwards all candidates between different
+components are, in blocks that hold each full set once instead of once a pair.  Nodes
+that stayed large are compared completely there, part by part.
 """
 
 from __future__ import annotations
@@ -38,8 +39,10 @@ TREES = 14
 FIRST_DEPTH, LAST_DEPTH = 3, 6
 # Sets in a node that are compared with each other.
 NODE_SETS = 32
-# Average similarity from which the sets of a large node are dealt out instead of branched.
+# Average similarity from which branching would not part the sets of a large node.
 DENSE = 0.65
+# Sets in a part of a large node; any two parts of different components are compared.
+PART_SETS = 512
 # Nearest candidates of a set that are confirmed before all others.
 NEAREST = 3
 # Minwise tokens of a set.  Two bits of each form the sketch; of 64 pairs of bits, 9.6
@@ -125,30 +128,48 @@ def _dealt_out(rows: DataFrame) -> DataFrame:
     return dealt.select(F.col("part").alias("node"), *_SUMMARY).union(firsts)
 
 
-def small_nodes(sets: DataFrame) -> DataFrame:
-    """Branch all sets until their nodes are small: rows of ``node`` and a set's summary.
+def split_nodes(sets: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+    """Branch all sets until their nodes are small, or until branching does not help.
 
-    Where the sets of a large node are alike on average, branching would not part
-    them.  Each of them has many similar ones there, so they are dealt out at random;
-    so is what is left at the last depth.
+    Both results have rows of ``node`` and a set's summary: the small nodes, and those
+    that stay large because their sets are alike on average or the last depth is reached.
     """
     rows = sets.withColumn("node", F.explode(F.array(*[F.lit(t).cast("long") for t in range(TREES)])))
     for _ in range(FIRST_DEPTH):
         rows = _branch(rows)
-    found = []
+    small, large = [], []
     for depth in range(FIRST_DEPTH, LAST_DEPTH + 1):
         rows = rows.select("node", *_SUMMARY)
         sizes = rows.groupBy("node").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
         rows = rows.join(sizes, "node").checkpoint()
-        found.append(rows.filter(F.col("size") <= NODE_SETS).drop("size"))
+        small.append(rows.filter(F.col("size") <= NODE_SETS).drop("size"))
         rows = rows.filter(F.col("size") > NODE_SETS)
         if rows.isEmpty():
             break
         rows = _with_likeness(rows).checkpoint()
         dense = (F.col("alike") >= DENSE) | F.lit(depth == LAST_DEPTH)
-        found.append(_dealt_out(rows.filter(dense)).checkpoint())
+        large.append(rows.filter(dense))
         rows = _branch(rows.filter(~dense).join(sets.select("set_id", "tokens"), "set_id"))
-    return reduce(DataFrame.unionByName, found)
+    return reduce(DataFrame.unionByName, small), large
+
+
+def _paired_parts(rows: DataFrame) -> DataFrame:
+    """Large nodes as pairs of parts, in which all sets of different components meet.
+
+    The sets of a node's largest component need no comparison with each other, so its
+    parts are paired only with those of the other sets.
+    """
+    same = rows.groupBy("node", "component").agg(F.count(F.lit(1)).alias("same"))
+    nodes = same.groupBy("node").agg(F.sum("same").alias("all"), F.max(F.struct("same", "component")).alias("main"))
+    n_main, n_other = F.ceil(F.col("main.same") / PART_SETS), F.ceil((F.col("all") - F.col("main.same")) / PART_SETS)
+    nodes = nodes.filter("main.same < all").select("node", "main.component", n_main.alias("n_main"), n_other.alias("n_other"))
+    rows = rows.join(nodes.withColumnRenamed("component", "main"), "node")
+    in_main, place = F.col("component") == F.col("main"), F.xxhash64("set_id")
+    part = F.when(in_main, F.col("n_other") + F.pmod(place, "n_main")).otherwise(F.pmod(place, "n_other"))
+    last = F.when(in_main, F.col("n_other")).otherwise(F.col("n_other") + F.col("n_main")) - 1
+    paired = rows.withColumn("part", part).withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), last)))
+    pair = F.xxhash64("node", F.least("part", "with"), F.greatest("part", "with"))
+    return paired.filter("part <> with").select(pair.alias("node"), *_SUMMARY, "component")
 
 
 def _alike(node: np.ndarray, rows: pa.StructArray) -> np.ndarray:
@@ -177,12 +198,14 @@ def _in_nodes(nodes: DataFrame, choose: Callable[[np.ndarray, pa.StructArray], p
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = batch.column("sets")
-            node = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False))
-            yield choose(_alike(node, lists.flatten()), lists.flatten())
+            sizes = batch.column("sets").value_lengths().to_numpy(zero_copy_only=False)
+            small = sizes <= 2 * NODE_SETS
+            for chosen in (np.flatnonzero(small), *np.flatnonzero(~small)[:, None]):  # large ones have many pairs
+                rows = batch.column("sets").take(pa.array(chosen)).flatten()
+                yield choose(_alike(np.repeat(np.arange(len(chosen)), sizes[chosen]), rows), rows)
 
     summary = F.struct(*_SUMMARY, "component")
-    sets = F.array_sort(F.collect_list(summary)).alias("sets")  # NODE_SETS or a few more
+    sets = F.array_sort(F.collect_list(summary)).alias("sets")  # at most two parts of a large node
     return nodes.groupBy("node").agg(sets).select("sets").mapInArrow(run, made).distinct()
 
 
@@ -276,12 +299,21 @@ def _confirmed_blocks(blocks: DataFrame, sets: DataFrame, documents: DataFrame)
         rows = block.combine_chunks().to_batches()[0].to_struct_array()
         ids, full = rows.field("component"), rows.field("shingles")
         component = ids.dictionary_encode().indices.to_numpy().copy()
+        n = full.value_lengths().to_numpy()
+        distinct, places = np.unique(full.flatten().to_numpy(), return_inverse=True)
+        sets, held = np.split(places, np.cumsum(n)[:-1]), np.zeros(len(distinct), bool)
         pairs = _alike(np.zeros(len(rows), np.int64), rows)
+        pairs = pairs[:, np.argsort(pairs[0], kind="stable")]
+        firsts, starts = np.unique(pairs[0], return_index=True)
         links = []
-        for a, b, _ in pairs[:, np.argsort(pairs[2], kind="stable")].T:
-            if component[a] != component[b] and similar(_full(full, a), _full(full, b)):
-                component[component == component[b]] = component[a]
-                links.append((a, b))
+        for a, others in zip(firsts, np.split(pairs[1], starts[1:])):
+            others = others[component[others] != component[a]]
+            held[sets[a]] = True
+            shared = np.array([np.count_nonzero(held[sets[b]]) for b in others], np.int64)
+            held[sets[a]] = False
+            linked = others[100 * shared >= SIMILARITY * (n[a] + n[others] - shared)]
+            links += [(a, b) for b in linked]
+            component[np.isin(component, component[linked])] = component[a]
         a, b = np.array(links, np.int64).reshape(-1, 2).T
         return pa.table({"a": ids.take(pa.array(a)), "b": ids.take(pa.array(b))})
 
@@ -308,11 +340,15 @@ def find_near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col:
     ).checkpoint()
     summary = [F.first(c).alias(c) for c in ("n", "tokens", "left", "right")]
     sets = rows.filter("set_id is not null").groupBy("set_id").agg(F.min("doc").alias("doc"), *summary).checkpoint()
-    nodes = small_nodes(sets)
+    small, large = split_nodes(sets)
+    nodes = reduce(DataFrame.unionByName, map(_dealt_out, large), small)
     links = _confirmed_pairs(_nearest(nodes.withColumn("component", F.col("set_id"))), sets, texts).checkpoint()
     joined = connected_components(links).withColumnRenamed("node", "set_id")
     component = F.coalesce("component", "set_id").alias("component")
-    regrouped = nodes.join(joined, "set_id", "left").select(*nodes.columns, component)
+    regrouped = small.join(joined, "set_id", "left").select(*small.columns, component)
+    if large:
+        whole = reduce(DataFrame.unionByName, large).join(joined, "set_id", "left").select(*small.columns, component)
+        regrouped = regrouped.unionByName(_paired_parts(whole))
     merged = connected_components(_confirmed_blocks(_open_blocks(regrouped), sets, texts))
     merged = merged.select(F.col("node").alias("component"), F.col("component").alias("whole"))
     classes = sets.select("set_id", "doc").join(joined, "set_id", "left").select("set_id", "doc", component)

@@ -208,6 +208,17 @@ def test_near_duplicates_against_brute_force(documents, empty, monkeypatch):
     assert near_duplicates.find_near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_among_texts_with_much_in_common(spark):
+    common = " ".join(f"c{i}" for i in range(121))
+
+    def text(i: int) -> str:  # similar by 0.75 to all others, by 0.82 to its partner
+        return " ".join([common, *(f"p{i // 2}_{k}" for k in range(6)), *(f"o{i}_{k}" for k in range(14))])
+
+    docs = spark.createDataFrame([(i, text(i)) for i in range(700)], "doc_id long, text string")
+    got = near_duplicates.find_near_duplicates(docs).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i - i % 2 for i in range(700)}
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.range(60).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     assert {tuple(r) for r in connected_components(edges).collect()} == {(i, 0) for i in range(61)}
