@@ -5,13 +5,15 @@ an unknown class apart.  It learns from the families' public notices, cut and
 thinned at random, against paragraphs of a bounded sample of the corpus.  The
 probability that it asks for is calibrated on paragraphs held out from training,
 and a prediction counts only if the paragraph also matches one of the family's
-templates.
+templates.  Notices may be wrapped: pieces of text run across line breaks, but not
+across blank lines.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from bisect import bisect_right
+from collections.abc import Callable, Iterator
 from itertools import chain
 from typing import NamedTuple
 
@@ -67,7 +69,7 @@ VARIANTS, ROUNDS, RATE, RIDGE = 60, 400, 2.0, 1e-4
 FALSE_ALARMS = 0.001
 # Share of a template's word pairs that a paragraph must hold.
 LEAST_MATCH = 0.6
-# Longer paragraphs are cut into overlapping pieces of so many words.
+# Longer texts are cut into overlapping pieces of so many words.
 PIECE_WORDS = 60
 _WORD = re.compile(r"[a-z0-9]+(?:\.[0-9]+)?")
 
@@ -85,6 +87,23 @@ def words_of(paragraph: str) -> list[str]:
     return _WORD.findall(paragraph.lower())
 
 
+def _blocks(text: str | None) -> Iterator[tuple[list[str], list[tuple[int, int]], list[int]]]:
+    """Lines without a blank one between them: their words, where pieces start, where lines end.
+
+    Pieces start with every line and every half piece within it; the line's number
+    comes with each start.
+    """
+    words, starts, ends = [], [], []
+    for number, line in enumerate([*text.split("\n"), ""] if text else []):
+        if found := words_of(line):
+            starts += [(len(words) + at, number) for at in range(0, len(found), PIECE_WORDS // 2)]
+            words += found
+            ends.append(len(words))
+        elif words:
+            yield words, starts, ends
+            words, starts, ends = [], [], []
+
+
 def _ngrams(words: list[str]) -> chain:
     return chain(zip(words, words[1:], strict=False), zip(words, words[1:], words[2:], strict=False))
 
@@ -139,9 +158,11 @@ class _Notices:
     def __init__(self, model: Model):
         self._model, self._families = model, sorted(TEMPLATES)
         self._pairs = {f: [set(zip(w, w[1:], strict=False)) for w in map(words_of, TEMPLATES[f])] for f in TEMPLATES}
-        self._known = {w for gram in model.features for w in gram}
+        self._templates = list(chain.from_iterable(self._pairs.values()))
+        self._known = set().union(*self._templates)
 
-    def _judge(self, words: list[str]) -> tuple[str, float, float] | None:
+    def _judge(self, words: list[str]) -> tuple[str, float, float, set] | None:
+        """Family, probability and match of a piece, and the template it holds most of."""
         model = self._model
         found = {model.features[g] for g in _ngrams(words) if g in model.features}
         if not found:
@@ -151,28 +172,43 @@ class _Notices:
         if 1 - shares[-1] < model.least_probability:
             return None
         pairs = set(zip(words, words[1:], strict=False))
-        match = max(len(pairs & t) / len(t) for t in self._pairs[self._families[best]])
-        return (self._families[best], float(shares[best]), match) if match >= LEAST_MATCH else None
+        matches = [(len(pairs & t) / len(t), len(pairs & t), t) for t in self._pairs[self._families[best]]]
+        if not (enough := [m for m in matches if m[0] >= LEAST_MATCH]):
+            return None
+        template = max(enough, key=lambda m: m[1])[2]
+        return self._families[best], float(shares[best]), max(m[0] for m in enough), template
 
-    def find(self, text: str | None) -> list[dict]:
+    def _in_block(self, words: list[str], starts: list[tuple[int, int]], ends: list[int]) -> list[dict]:
+        pairs, found = list(zip(words, words[1:], strict=False)), []
+        for start, line in starts:
+            last = min(start + PIECE_WORDS, len(words))
+            known = self._known.intersection(pairs[start : last - 1])
+            if not known or all(len(known & t) < LEAST_MATCH * len(t) for t in self._templates):
+                continue
+            for end in {last, *ends[bisect_right(ends, start) : bisect_right(ends, last)]}:
+                if judged := self._judge(words[start:end]):
+                    *notice, template = judged
+                    places = [i for i in range(start, end - 1) if pairs[i] in template]
+                    found.append((-len({pairs[i] for i in places}), end - start, start, line, notice, template, places))
+        # The fullest and shortest pieces come first; every pair of words speaks for one notice.
+        taken, chosen = set(), []
+        for _, _, start, line, notice, template, places in sorted(found, key=lambda f: f[:3]):
+            if len({pairs[i] for i in places if i not in taken}) >= LEAST_MATCH * len(template):
+                taken.update(places)
+                chosen.append((start, places[0], line, *notice))
         notices = []
-        for number, paragraph in enumerate(text.split("\n") if text else []):
-            words = words_of(paragraph)
-            # Pieces overlap by half, and every word is in one.
-            for at in range(0, max(1, len(words) - PIECE_WORDS // 2), PIECE_WORDS // 2):
-                piece = words[at : at + PIECE_WORDS]
-                if len(self._known.intersection(piece)) > 1 and (judged := self._judge(piece)):
-                    family, probability, match = judged
-                    if not notices or (notices[-1]["paragraph"], notices[-1]["family"]) != (number, family):
-                        notices.append(
-                            {"paragraph": number, "family": family, "probability": probability, "match": match}
-                        )
+        for _, _, line, family, probability, match in sorted(chosen):
+            if not notices or (notices[-1]["paragraph"], notices[-1]["family"]) != (line, family):
+                notices.append({"paragraph": line, "family": family, "probability": probability, "match": match})
         return notices
 
+    def find(self, text: str | None) -> list[dict]:
+        return [notice for block in _blocks(text) for notice in self._in_block(*block)]
+
 
 def sample_paragraphs(documents: DataFrame, text_col: str) -> list[str]:
-    """Paragraphs of up to ``SAMPLE_DOCUMENTS`` documents, by smallest hash, without
-    those that match a template."""
+    """Pieces of up to ``SAMPLE_DOCUMENTS`` documents, by smallest hash, without those
+    that match a template or overlap one that does."""
     texts = documents.select(F.substring(F.col(text_col), 1, 5000).alias("text")).filter("text is not null")
     order = F.xxhash64("text")
     smallest = [r[0] for r in texts.select(order.alias("h")).distinct().orderBy("h").limit(SAMPLE_DOCUMENTS).collect()]
@@ -180,19 +216,24 @@ def sample_paragraphs(documents: DataFrame, text_col: str) -> list[str]:
     templates = [set(zip(w, w[1:], strict=False)) for t in TEMPLATES.values() for w in map(words_of, t)]
     found = []
     for row in chosen.collect():
-        for paragraph in row["text"].split("\n"):
-            words = words_of(paragraph)[:PIECE_WORDS]
-            pairs = set(zip(words, words[1:], strict=False))
-            if not any(2 * len(pairs & t) >= len(t) for t in templates):
-                found.append(" ".join(words))
+        for words, starts, _ in _blocks(row["text"]):
+            pieces, noticed = [(at, words[at : at + PIECE_WORDS]) for at, _ in starts], []
+            for at, piece in pieces:
+                pairs = set(zip(piece, piece[1:], strict=False))
+                if any(2 * len(pairs & t) >= len(t) for t in templates):
+                    noticed.append(at)
+            for at, piece in pieces:
+                if all(abs(at - other) >= PIECE_WORDS for other in noticed):
+                    found.append(" ".join(piece))
     return found[: 10 * SAMPLE_DOCUMENTS]
 
 
 def find_licenses(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The licence notices in every whole text.
 
-    The result has one row per input row: ``notices`` (an array of ``paragraph``
-    from 0, ``family``, ``probability`` and template ``match``), ``n_notices`` and
+    The result has one row per input row: ``notices`` (an array of ``paragraph``, the
+    line from 0 where the piece with the notice starts, ``family``, ``probability``
+    and template ``match``), ``n_notices`` and
     ``license``: the family of all notices, ``mixed`` if they disagree, or null
     without any.  Null and empty texts have none.  Repeated rows are judged
     alike; other input columns are left out.

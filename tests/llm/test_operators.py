@@ -137,6 +137,26 @@ def test_licence_notices(spark):
     assert {i: v for i, v in got.items() if v} == {0: "mit", 1: "reserved", 2: "cc-noncommercial"}
 
 
+def test_wrapped_licence_notices(spark):
+    notices = [
+        "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that"
+        " the following conditions are\nmet:",
+        "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General"
+        " Public License as published by\nthe Free Software Foundation, either version 3 of the License, or",
+        "This work is licensed under a Creative Commons\nAttribution-NonCommercial 4.0 International License",
+        "Licensed under the MIT license\nAll rights reserved",
+        "Released under\n\nthe MIT License",
+    ]
+    rows = [(i, prose(random.Random(i), 40) + "\n" + (notices[i] if i < 5 else "A plain end.")) for i in range(60)]
+    got = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).filter("n_notices > 0").collect()
+    assert {r.doc_id: [(n.paragraph, n.family) for n in r.notices] for r in got} == {
+        0: [(1, "bsd")],
+        1: [(1, "gpl")],
+        2: [(1, "cc-noncommercial")],
+        3: [(1, "mit"), (2, "reserved")],
+    }
+
+
 def test_fm_index_finds_every_occurrence():
     import numpy as np
 
