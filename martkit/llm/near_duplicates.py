@@ -46,8 +46,9 @@ PART_SETS = 512
 # Nearest candidates of a set that are confirmed before all others.
 NEAREST = 3
 # Minwise tokens of a set.  Two bits of each form the sketch; of 64 pairs of bits, 9.6
-# differ on average at the limit, with a standard deviation of 2.9.
-TOKENS, MOST_DIFFERENT = 64, 19
+# differ on average at the limit, with a standard deviation of 2.9.  More than 24 differ
+# for a few in a million such pairs.
+TOKENS, MOST_DIFFERENT = 64, 24
 # Documents whose ids are broadcast to pick out their texts; beyond, Spark joins by shuffle.
 BROADCAST_IDS = 1_000_000
 

@@ -10,6 +10,8 @@ import random
 from collections import Counter, defaultdict
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -158,8 +160,6 @@ def test_wrapped_licence_notices(spark):
 
 
 def test_fm_index_finds_every_occurrence():
-    import numpy as np
-
     rng = np.random.default_rng(3)
     symbols = rng.integers(0, 4, 500)
     symbols[0] = 0
@@ -239,6 +239,15 @@ def test_near_duplicates_among_texts_with_much_in_common(spark):
     assert {r.doc_id: r.component_id for r in got} == {i: i - i % 2 for i in range(700)}
 
 
+def test_sketches_let_pairs_at_the_limit_pass():
+    pairs, words = 10_000, [f"w{i}" for i in range(81)]  # 80 of 100 shingles in common
+    texts = [" ".join([*(f"{w}_{i}" for w in words), *(f"{side}{k}_{i}" for k in range(10))]) for i in range(pairs) for side in "ab"]
+    n, ids, _, left, right = near_duplicates._summaries(texts)
+    columns = {"n": n, "component": ids, "left": left, "right": right}
+    rows = pa.StructArray.from_arrays([pa.array(c) for c in columns.values()], list(columns))
+    assert near_duplicates._alike(np.arange(2 * pairs) // 2, rows).shape[1] == pairs
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.range(60).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     assert {tuple(r) for r in connected_components(edges).collect()} == {(i, 0) for i in range(61)}
