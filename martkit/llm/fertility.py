@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import re
+from collections import Counter
 from collections.abc import Callable
 from functools import lru_cache
 from typing import NamedTuple
@@ -76,13 +77,13 @@ def _vocabulary(ranks_file: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
 
 
 def main_script(text: str) -> str:
-    """The script with most letters in an evenly spaced choice of characters, else ``other``."""
+    """The script with most letters in the text, else ``other``."""
     if text.isascii():
         return "latin"
-    seen = text[:: max(1, len(text) // 2000)]
-    counts = {name: len(letters.findall(seen)) for name, letters in SCRIPT_LETTERS.items()}
+    seen = Counter(text)
+    counts = {name: sum(n for c, n in seen.items() if letters.match(c)) for name, letters in SCRIPT_LETTERS.items()}
     best = max(counts, key=counts.get)
-    others = sum(c.isalpha() for c in seen) - sum(counts.values())
+    others = sum(n for c, n in seen.items() if c.isalpha()) - sum(counts.values())
     return best if counts[best] and counts[best] >= others else "other"
 
 

@@ -73,6 +73,11 @@ def test_fertility_counts(documents, empty):
     assert fertility.judge_fertility(empty, ranks).count() == 0
 
 
+def test_main_script_counts_all_letters():
+    assert fertility.main_script("жabc" * 2000) == "latin"
+    assert fertility.main_script("aжжж" * 2000) == "cyrillic"
+
+
 def test_token_counts_equal_the_library(documents, empty):
     file = vocabulary("byte_bpe_50k.json")
     library = Tokenizer.from_file(str(file))
