@@ -11,12 +11,15 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martkit.llm.alignment import align_tokenizers
 from martkit.llm.contamination import find_benchmark_passages
 from martkit.llm.fertility import judge_fertility
 from martkit.llm.language import identify_language
 from martkit.llm.licenses import find_licenses
+from martkit.llm.main_text import extract_main_text
 from martkit.llm.mixing import mix_sources
 from martkit.llm.near_duplicates import find_near_duplicates
+from martkit.llm.resampling import resample_towards
 from martkit.llm.sharding import shard_documents
 from martkit.llm.texts import read
 from martkit.llm.token_counts import count_tokens
@@ -119,3 +122,19 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix takes whose sources weigh 1, 2, 3 in turn."""
     return mix_sources(read(spark, data_dir, "documents")).drop("source")
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of all pages."""
+    return extract_main_text(read(spark, data_dir, "pages"))
+
+
+def document_resample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents weighed by likeness to the benchmark texts, with a draw of 5% of them."""
+    return resample_towards(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def document_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the byte-level and the piece tokens of all documents line up."""
+    byte_level, pieces = vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model")
+    return align_tokenizers(read(spark, data_dir, "documents"), byte_level.read_text(), pieces.read_bytes())

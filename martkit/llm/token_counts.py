@@ -22,9 +22,13 @@ from tokenizers import Tokenizer
 
 from martkit.llm.texts import with_text_features
 
-# The vocabulary's pre-token pattern in terms of the ``re`` module.  Characters
-# that the two classify differently are found by comparison, see ``_Counter``.
-_PRE_TOKEN = re.compile(r"'(?:[stmd]|re|ve|ll)| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
+# The vocabulary's pre-token pattern in terms of the ``re`` module, which also takes
+# U+001C to U+001F for blanks.  Characters beyond ASCII that the two classify
+# differently are found by comparison, see ``_Counter``.
+_BLANK, _OTHER = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
+_PRE_TOKEN = re.compile(
+    rf"'(?:[stmd]|re|ve|ll)| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|[_\x1c-\x1f])+|{_BLANK}+(?!{_OTHER})|{_BLANK}+"
+)
 # Misses that a worker remembers, and the longest of them in characters.
 CACHED_MISSES = 600_000
 CACHED_CHARS = 64
@@ -43,8 +47,11 @@ def frequent_lengths(vocabulary_file: str) -> tuple[str, bytes]:
     return "\0".join(whole), bytes(len(e.ids) for e in encoded)
 
 
-def _fast_encoder(vocabulary_file: str) -> tiktoken.Encoding | None:
-    """A quicker encoder with the same merges, or None if ids do not follow the merges' order."""
+def merge_encoder(vocabulary_file: str, pre_tokens: str) -> tiktoken.Encoding | None:
+    """A quicker encoder with the same merges, or None if ids do not follow the merges' order.
+
+    ``pre_tokens`` is the pattern by which texts are cut before merging.
+    """
     model = json.loads(vocabulary_file)["model"]
     merges = ["".join(m if isinstance(m, list) else m.split(" ")) for m in model["merges"]]
     ids = [model["vocab"][m] for m in merges]
@@ -56,7 +63,7 @@ def _fast_encoder(vocabulary_file: str) -> tiktoken.Encoding | None:
     byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(rest)}
     ranks = {bytes([b]): model["vocab"][c] for c, b in byte_of.items()}
     ranks |= {bytes(map(byte_of.get, m)): i for m, i in zip(merges, ids, strict=True)}
-    return tiktoken.Encoding("pre-tokens", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("merges", pat_str=pre_tokens, mergeable_ranks=ranks, special_tokens={})
 
 
 class _Lengths(dict):
@@ -81,7 +88,7 @@ class _Counter:
 
     def __init__(self, vocabulary_file: str, frequent: dict[str, int]):
         self._tokenizer = Tokenizer.from_str(vocabulary_file)
-        fast = _fast_encoder(vocabulary_file)
+        fast = merge_encoder(vocabulary_file, r"[\s\S]+")
         self._lengths = _Lengths(frequent, fast.encode_ordinary if fast else self._encode)
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._agreed: set[str] = set()

@@ -87,6 +87,15 @@ def test_token_counts_equal_the_library(documents, empty):
     assert count_tokens(empty, file.read_text()).count() == 0
 
 
+def test_token_counts_of_control_characters(spark):
+    file = vocabulary("byte_bpe_50k.json")
+    library = Tokenizer.from_file(str(file))
+    texts = ["x = 1\n\n\x1c\n  y", *(f"a{c}b {c} 1{c}\n {c}{c}  z{c}" for c in map(chr, range(128)))]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.n_tokens for r in count_tokens(rows, file.read_text()).collect()}
+    assert got == {i: len(library.encode(t, add_special_tokens=False).ids) for i, t in enumerate(texts)}
+
+
 def test_smallest_capacity_is_optimal():
     rng = random.Random(2)
     for _ in range(200):
