@@ -23,6 +23,7 @@ UNDETERMINED = "und"
 LENGTHS = (1, 2, 3)
 # The fitting sample: so many labelled texts a language, and characters of each.
 SAMPLE_PER_LANGUAGE, SAMPLE_CHARS = 400, 1500
+SAMPLE_SLOTS = 1024
 LANDMARKS_PER_LANGUAGE = 48
 RIDGE = 1e-2
 # Scores are shares of exp(SHARPNESS * regression output).
@@ -109,29 +110,32 @@ def classify(texts: list[str | None], model: Model) -> tuple[list[str], list[flo
         batch.clear()
 
     for i, text in enumerate(texts):
-        if text and len(characters := _characters(text)) > 1:
-            batch.append((i, characters))
+        if text and any(map(str.isalpha, text)):
+            batch.append((i, _characters(text)))
     if batch:
         score()
     return found, scores
 
 
 def labelled_sample(labelled: DataFrame, text_col: str, language_col: str) -> list[tuple[str, str]]:
-    """Up to ``SAMPLE_PER_LANGUAGE`` texts of every language, by smallest hash."""
-    order = Window.partitionBy("language").orderBy("_order", "text")
-    return [
-        (row["text"], row["language"])
-        for row in labelled.select(
+    """Up to ``SAMPLE_PER_LANGUAGE`` different texts of every language, by smallest hash.
+
+    Each of a language's slots holds the smallest hash that falls into it, which every
+    partition reduces on its own.  Only the texts of these hashes are then read.
+    """
+    hashed = (
+        labelled.select(
             F.substring(F.col(text_col), 1, SAMPLE_CHARS).alias("text"), F.col(language_col).alias("language")
         )
         .filter("text is not null and language is not null")
-        .withColumn("_order", F.xxhash64("text"))
-        .withColumn("_place", F.row_number().over(order))
-        .filter(F.col("_place") <= SAMPLE_PER_LANGUAGE)
-        .orderBy("language", "_place")
-        .select("text", "language")
-        .collect()
-    ]
+        .withColumn("hash", F.xxhash64("text"))
+    )
+    slots = hashed.groupBy("language", F.pmod("hash", F.lit(SAMPLE_SLOTS)).alias("slot")).agg(F.min("hash").alias("hash"))
+    order = Window.partitionBy("language").orderBy("hash")  # at most one row a slot
+    chosen = slots.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= SAMPLE_PER_LANGUAGE)
+    texts = hashed.join(F.broadcast(chosen.select("language", "hash", "place")), ["language", "hash"])
+    sample = texts.groupBy("language", "place").agg(F.min("text").alias("text")).orderBy("language", "place")
+    return [(row["text"], row["language"]) for row in sample.collect()]
 
 
 def identify_language(

@@ -330,7 +330,10 @@ def find_near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col:
     Repeated rows are in one component; if the smallest id is repeated, all of
     its rows are kept.  Other input columns are left out.
     """
-    checkpoint_root(documents.sparkSession)
+    spark = documents.sparkSession
+    checkpoint_root(spark)
+    # Each of the many steps ends in a checkpoint; its shuffle files are then of no more use.
+    spark.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
     texts = documents.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
 
     def worker() -> Callable:

@@ -9,6 +9,7 @@ transfer framing of the HTTP response inside.
 from __future__ import annotations
 
 import base64
+import datetime as dt
 import gzip
 import hashlib
 import io
@@ -61,7 +62,9 @@ def dechunked(body: bytes) -> bytes:
         parts.append(body[line + 2 : at - 2])
 
 
-def _records(record_id: str, page_id, url, payload: bytes, digest: str, first_page, revisit: bool) -> Iterator[bytes]:
+def _records(
+    record_id: str, page_id, url, payload: bytes, digest: str, first_page, revisit: bool, date: str
+) -> Iterator[bytes]:
     """The WARC records of one page, without the blank lines that end a record."""
     about = {
         "WARC-Target-URI": " ".join((url or "").split()) or None,
@@ -81,6 +84,7 @@ def _records(record_id: str, page_id, url, payload: bytes, digest: str, first_pa
         fields = {
             "WARC-Type": ("revisit" if revisit else "response") if number == 1 else "continuation",
             "WARC-Record-ID": f"<urn:uuid:{record_id}>" if number == 1 else f"<urn:uuid:{uuid.uuid4()}>",
+            "WARC-Date": date,
             "Content-Length": len(part),
             "WARC-Segment-Number": number if len(parts) > 1 else None,
         }
@@ -111,6 +115,7 @@ def write_archives(pages: DataFrame, path: str) -> None:
         .filter("copies > 1")
         .drop("copies")
     )
+    date = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     copies = F.col("first_page").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first_page"))
     marked = named.join(firsts, "sha", "left").withColumn("revisit", copies)
 
@@ -119,7 +124,7 @@ def write_archives(pages: DataFrame, path: str) -> None:
             for row in (r for at in range(0, batch.num_rows, 64) for r in batch.slice(at, 64).to_pylist()):
                 records = _records(
                     str(uuid.uuid4()), row["page_id"], row["url"], row["payload"],
-                    payload_digest(row["payload"]), row["first_page"], row["revisit"],
+                    payload_digest(row["payload"]), row["first_page"], row["revisit"], date,
                 )
                 yield pa.RecordBatch.from_arrays([pa.array(list(records), pa.binary())], ["record"])
 

@@ -219,6 +219,8 @@ def test_language_on_held_out_texts(spark, empty):
     assert [r[0] for r in unlearned] == ["und"]
     model = language.fit([(t, k) for i, t, k in rows if i < 100])
     held = [(t, k) for i, t, k in rows if i >= 100]
+    signs = [None, "", "½ ²", "①②③", "Ⅷ", "12 _ !"]
+    assert language.classify([*signs, "a"], model)[0][:-1] == [language.UNDETERMINED] * len(signs)
     found, _ = language.classify([t for t, _ in held], model)
     assert sum(a == k for a, (_, k) in zip(found, held, strict=True)) >= 0.98 * len(held)
 
