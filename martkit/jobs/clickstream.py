@@ -8,9 +8,10 @@ from martkit.jobs.common import inputs
 from martkit.plans import clickstream as c
 from martkit.plans import mart as m
 from martkit.plans import sessions as s
+from martkit.plans import traffic as t
 from martkit.plans.refresh import MartRefresher, refresh_in_steps
 from martkit.session import work_dir
-from martkit.sources.sinks import write_table
+from martkit.sources.sinks import write_table, write_version
 
 
 def visitor_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,6 +155,28 @@ def visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return s.session_rows(ev, gap_s=300)
 
 
+def recommend_next_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five pages most often opened after each page, to link below it."""
+    (ev,) = inputs(spark, data_dir, "web_events")
+    return s.recommend_next_pages(ev, k=5, gap_s=300)
+
+
+def visitor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    (ev,) = inputs(spark, data_dir, "web_events")
+    return t.visitor_retention(ev)
+
+
+def find_signup_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    acc, ev = inputs(spark, data_dir, "accounts", "web_events")
+    return t.find_signup_pages(acc, ev)
+
+
+def publish_traffic_breakdown(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write the traffic breakdown as a new version of the table at ``target``."""
+    (ev,) = inputs(spark, data_dir, "web_events")
+    return write_version(t.traffic_breakdown(ev, hours=4), target or work_dir(spark, "traffic_breakdown"))
+
+
 def mean_session_length(spark: SparkSession, data_dir: str) -> DataFrame:
     (ev,) = inputs(spark, data_dir, "web_events")
     return s.mean_session_length(ev, 300, s.HOUR_SECONDS)

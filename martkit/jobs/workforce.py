@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martkit.jobs.common import inputs
+from martkit.plans import salaries
 from martkit.plans import workforce as w
 from martkit.session import work_dir
 from martkit.sources.sinks import write_table, write_version
@@ -166,3 +167,18 @@ def apply_bonus_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_dir(spark, "employees")
     before = write_version(emp, root, 1)
     return write_version(w.apply_bonus_coefficients(before, scores), root, 2)
+
+
+def build_salary_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write everyone's salary periods as a new version of the table at ``target``.
+
+    Changes that name unknown employees are written to a report table.
+    """
+    emp, changes = inputs(spark, data_dir, "employees", "salary_changes")
+    write_table(salaries.unknown_changes(emp, changes), work_dir(spark, "unknown_salary_changes"))
+    return write_version(salaries.salary_periods(emp, changes), target or work_dir(spark, "salary_history"))
+
+
+def report_monthly_payroll(spark: SparkSession, data_dir: str) -> DataFrame:
+    emp, dept, changes = inputs(spark, data_dir, "employees", "departments", "salary_changes")
+    return salaries.monthly_payroll(emp, dept, changes)

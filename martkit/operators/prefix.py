@@ -4,8 +4,8 @@ A window partitioned only by a group key sends every row of a group to one
 task, and a window with no partition key sends the whole table to one task.
 Both break down when one group (a hot visitor, a long ledger) or the whole
 table is large.  The operators here cut the order key into ranges ("buckets")
-whose bounds are approximate quantiles of the key, computed once and written
-into the plan as constants, so every branch of the plan agrees on them:
+whose bounds are approximate quantiles of the key, computed once, so every
+branch of the plan agrees on them:
 
 1. rows are shuffled by ``(group, bucket)`` and the window runs inside each
    bucket;
@@ -23,28 +23,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from martkit.session import shuffle_partitions
+from martkit.session import checkpoint_root, shuffle_partitions
 
 BUCKET = "_bucket"
 
 
+# Rows per range bucket the automatic sizing aims at: a (group, bucket) slice
+# of a hot group then stays within one task's memory whatever the table size.
+TARGET_ROWS_PER_BUCKET = 1_000_000
+# Bounds written into a plan; where more ranges are needed, each of these is cut again.
+MAX_PLAN_BOUNDS = 512
+
+
 def bucket_of(value: Column, bounds: Sequence[float]) -> Column:
     """Index of the range holding ``value``: the number of bounds <= value.
 
     Built as a balanced tree of comparisons, so each row makes about
-    log2(len(bounds)) of them.  Beyond ``MAX_TREE_BOUNDS`` bounds the same search
-    runs as a loop over an array.  NULL values fall into bucket 0.
+    log2(len(bounds)) of them.  NULL values fall into bucket 0.
     """
-    if len(bounds) > MAX_TREE_BOUNDS:
-        array = F.array(*[F.lit(b) for b in bounds])
-        steps = F.array(*[F.lit(1 << i) for i in reversed(range(len(bounds).bit_length()))])
-        return F.aggregate(
-            steps,
-            F.lit(0),
-            lambda at, step: F.when(
-                (at + step <= len(bounds)) & (value >= F.get(array, at + step - 1)), at + step
-            ).otherwise(at),
-        )
 
     def build(lo: int, hi: int) -> Column:
         if lo == hi:
@@ -55,11 +51,29 @@ def bucket_of(value: Column, bounds: Sequence[float]) -> Column:
     return build(0, len(bounds))
 
 
-# Rows per range bucket the automatic sizing aims at: a (group, bucket) slice
-# of a hot group then stays within one task's memory whatever the table size.
-TARGET_ROWS_PER_BUCKET = 1_000_000
-# Up to so many bounds a bucket is found by an expression tree, beyond by a loop.
-MAX_TREE_BOUNDS = 512
+def _cuts(ranges: int) -> list[float]:
+    return [i / ranges for i in range(1, ranges)] or [0.5]
+
+
+def _cut_again(df: DataFrame, column: str, ranges: int) -> DataFrame:
+    """Cut every bucket of ``df`` into ``ranges`` by quantiles of its own.
+
+    The bounds are a small table, one array a bucket, that is checkpointed, so that
+    every branch of a plan agrees on them, and broadcast: its size is bounded by the
+    square of ``MAX_PLAN_BOUNDS``.
+    """
+    checkpoint_root(df.sparkSession)
+    bounds = df.groupBy(BUCKET).agg(F.percentile_approx(column, _cuts(ranges), 4 * ranges).alias("_bounds"))
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(ranges.bit_length()))])
+    place = F.aggregate(
+        steps,
+        F.lit(0),
+        lambda at, step: F.when(
+            (at + step <= F.size("_bounds")) & (F.col(column) >= F.get("_bounds", at + step - 1)), at + step
+        ).otherwise(at),
+    )
+    found = df.join(F.broadcast(bounds.checkpoint()), BUCKET)
+    return found.withColumn(BUCKET, F.col(BUCKET) * ranges + place).select(df.columns)
 
 
 def add_buckets(
@@ -70,22 +84,47 @@ def add_buckets(
     The bounds are quantiles of ``column``, so the ranges hold about as many rows
     each however its values are spread.  Without ``buckets`` there are as many
     ranges as the session's shuffle width, or one per ``target_rows`` if that is
-    more.  The bounds are written into the plan as constants, so every branch of
-    a plan agrees on them.
+    more.  Up to ``MAX_PLAN_BOUNDS`` bounds are written into the plan as constants;
+    more ranges are found in two steps, so a plan does not grow with the table.
     """
 
     def measured(ranges: int) -> Row:
-        cuts = [i / ranges for i in range(1, ranges)] or [0.5]
-        return df.agg(F.count(column).alias("n"), F.percentile_approx(column, cuts, 4 * ranges).alias("qs")).first()
+        cuts = _cuts(min(ranges, MAX_PLAN_BOUNDS))
+        return df.agg(F.count(column).alias("n"), F.percentile_approx(column, cuts, 4 * len(cuts) + 4).alias("qs")).first()
 
     planned = buckets or max(1, shuffle_partitions(df.sparkSession))
     stats = measured(planned)
     wanted = -(-int(stats["n"]) // (target_rows or TARGET_ROWS_PER_BUCKET))
     if buckets is None and wanted > planned:
-        planned, stats = wanted, measured(wanted)
+        if planned < MAX_PLAN_BOUNDS:
+            stats = measured(wanted)
+        planned = wanted
     if not stats["n"] or planned <= 1:
         return df.withColumn(BUCKET, F.lit(0))
-    return df.withColumn(BUCKET, bucket_of(F.col(column), sorted(set(stats["qs"]))))
+    ranged = df.withColumn(BUCKET, bucket_of(F.col(column), sorted(set(stats["qs"]))))
+    again = min(-(-planned // MAX_PLAN_BOUNDS), MAX_PLAN_BOUNDS)
+    return _cut_again(ranged, column, again) if again > 1 else ranged
+
+
+def with_next(
+    df: DataFrame, key: str, ties: Sequence[str], value: str, group: Sequence[str], next_col: str
+) -> DataFrame:
+    """Add ``next_col``: ``value`` of the following row in ``(key, *ties)`` order within ``group``.
+
+    ``key`` must be numeric, ``(key, *ties)`` unique within a group, and group columns
+    not NULL.  The last row of a range gets the first one of the group's next range, so a
+    large group is spread over many tasks.  Ranges that :func:`add_buckets` has already
+    added for ``key`` are used as they are, and are dropped.
+    """
+    bucketed = df if BUCKET in df.columns else add_buckets(df, key)
+    part = [*group, BUCKET]
+    row = F.struct(key, *ties, F.col(value).alias("_value"))
+    inner = bucketed.withColumn("_next", F.lead(row).over(Window.partitionBy(*part).orderBy(key, *ties)))
+    firsts = bucketed.groupBy(*part).agg(F.min(row).alias("_first"))
+    later = F.lead("_first").over(Window.partitionBy(*group).orderBy(BUCKET)).alias("_later")
+    out = inner.join(firsts.select(*part, later), part)
+    following = F.coalesce("_next", "_later").getField("_value")
+    return out.withColumn(next_col, following).drop("_next", "_later", BUCKET)
 
 
 def running_sums(

@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 
 from martkit.functions.clicks import second_of_hour
 from martkit.functions.numeric import floor_div
-from martkit.operators.prefix import BUCKET, add_buckets
+from martkit.operators.prefix import BUCKET, add_buckets, with_next
+from martkit.operators.ranking import top_k_per_group
 
 HOUR_SECONDS = "hour_seconds"
 ELAPSED = "elapsed"
@@ -57,10 +58,11 @@ def sessionize(
     Returns ``event_id, user_id, epoch_s, gap, is_start, session_no`` plus the
     ``keep`` columns, one row per distinct ``event_id``.  ``session_no`` counts
     the visitor's session starts up to and including the event (the first
-    session is 1).
+    session is 1).  With ``_bucket`` in ``keep``, the time ranges that the events
+    already have are used and kept.
     """
-    cols = ["event_id", "user_id", "epoch_s", *[c for c in keep]]
-    bucketed = add_buckets(events.select(*cols), "epoch_s", buckets)
+    cols = ["event_id", "user_id", "epoch_s", *keep]
+    bucketed = events.select(*cols) if BUCKET in keep else add_buckets(events.select(*cols), "epoch_s", buckets)
     # Copies of an event share every column, so they meet in one (user, range)
     # partition and are removed there without a shuffle of their own.
     ev = bucketed.repartition("user_id", BUCKET).distinct()
@@ -193,6 +195,22 @@ def session_rows(events: DataFrame, gap_s: int = 300) -> DataFrame:
     ).drop("session_no")
 
 
+def recommend_next_pages(events: DataFrame, k: int = 5, gap_s: int = 300, buckets: int | None = None) -> DataFrame:
+    """For every page the ``k`` pages that readers most often open next, to link below it.
+
+    A move leads from one known page to the next different one within an elapsed-time
+    session, whatever happened in between; staying on a page is no move.  Returns
+    ``page_id, rank, next_page_id, n``; ties go to the smaller page.  A session may be
+    as long as the table, so the next page is carried across time ranges.
+    """
+    ranged = add_buckets(events.select("event_id", "user_id", "epoch_s", "page_id"), "epoch_s", buckets)
+    read = sessionize(ranged, gap_s, ELAPSED, ("page_id", BUCKET)).filter("page_id is not null")
+    moves = with_next(read, "epoch_s", ["event_id"], "page_id", ["user_id", "session_no"], "next_page_id")
+    counted = moves.filter("page_id <> next_page_id").groupBy("page_id", "next_page_id").agg(F.count(F.lit(1)).alias("n"))
+    ranked = top_k_per_group(counted, ["page_id"], [F.desc("n"), F.asc("next_page_id")], k)
+    return ranked.select("page_id", "rank", "next_page_id", "n")
+
+
 def approx_session_length_quantiles(
     events: DataFrame, gap_s: int = 300, quantiles: tuple[float, ...] = (0.5, 0.9, 0.99),
     accuracy: int = 10000,

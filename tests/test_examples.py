@@ -208,9 +208,9 @@ def test_many_buckets_give_the_same_running_sums(spark, monkeypatch):
     rows = [(i, i % 3, (i * 7) % 11 if i % 17 else None) for i in range(300)]
     df = spark.createDataFrame(rows, "k long, g long, v long")
     exact = sorted(tuple(r) for r in prefix.running_sums(df, "k", [], ["v"], ["g"], buckets=1).collect())
-    # 300 rows at 10 rows per bucket need more bounds than the expression tree may hold
+    # 300 rows at 10 rows per bucket need more bounds than a plan may hold
     monkeypatch.setattr(prefix, "TARGET_ROWS_PER_BUCKET", 10)
-    monkeypatch.setattr(prefix, "MAX_TREE_BOUNDS", 4)
+    monkeypatch.setattr(prefix, "MAX_PLAN_BOUNDS", 6)
     wide = sorted(tuple(r) for r in prefix.running_sums(df, "k", [], ["v"], ["g"]).collect())
     assert wide == exact
 

@@ -34,12 +34,26 @@ def test_many_ranges_stay_even_with_a_stray_key(spark):
     """One far-off key must not push all others into one range, whatever the number of ranges."""
     df = spark.range(60_000).select(F.when(F.col("id") == 0, 0).otherwise(F.col("id") + 10**12).alias("k"))
     sizes = prefix.add_buckets(df, "k", target_rows=100).groupBy(prefix.BUCKET).count().toPandas()["count"]
-    assert len(sizes) > prefix.MAX_TREE_BOUNDS
+    assert len(sizes) > prefix.MAX_PLAN_BOUNDS
     assert sizes.max() <= 200
 
 
-def test_both_searches_agree(spark):
-    bounds = [float(b) for b in range(0, 5000, 7)]
-    df = spark.createDataFrame([(v,) for v in (-1, 0, 6, 7, 8, 2500, 4997, 9999, None)], "v long")
-    got = [r[0] for r in df.select(prefix.bucket_of(F.col("v"), bounds)).collect()]
-    assert got == [sum(b <= r.v for b in bounds) if r.v is not None else 0 for r in df.collect()]
+def test_ranges_cut_twice_keep_order_and_plan_size(spark, monkeypatch):
+    monkeypatch.setattr(prefix, "MAX_PLAN_BOUNDS", 8)
+    df = spark.range(4000).select((F.col("id") * F.col("id")).alias("k"))
+    got = prefix.add_buckets(df.union(spark.createDataFrame([(None,)], "k long")), "k", target_rows=70)
+    pairs = sorted((r["k"], r[prefix.BUCKET]) for r in got.collect() if r["k"] is not None)
+    assert [b for _, b in pairs] == sorted(b for _, b in pairs)
+    assert 50 < len({b for _, b in pairs}) <= 64
+    assert got.count() == 4001
+    more = prefix.add_buckets(df, "k", target_rows=64)
+    assert len(more._jdf.queryExecution().toString()) < 1.2 * len(got._jdf.queryExecution().toString())
+
+
+def test_next_row_is_carried_over_ranges(spark):
+    rows = [(g, k, k % 3, None if k % 5 == 0 else k) for g in (1, 2) for k in range(0, 60, g)]
+    df = spark.createDataFrame(rows, "g long, k long, tie long, v long")
+    for buckets in (1, 7):
+        got = prefix.with_next(prefix.add_buckets(df, "k", buckets), "k", ["tie"], "v", ["g"], "after")
+        after = {(r.g, r.k): r.after for r in got.collect()}
+        assert after == {(g, k): None if k + g >= 60 or (k + g) % 5 == 0 else k + g for g, k, _, _ in rows}
