@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martkit.jobs.common import inputs
 from martkit.plans import clickstream as c
+from martkit.plans import daily_traffic
 from martkit.plans import mart as m
 from martkit.plans import sessions as s
 from martkit.plans import traffic as t
 from martkit.plans.refresh import MartRefresher, refresh_in_steps
+from martkit.plans.topic_readers import topic_scores
 from martkit.session import work_dir
 from martkit.sources.sinks import write_table, write_version
 
@@ -177,6 +179,21 @@ def publish_traffic_breakdown(spark: SparkSession, data_dir: str, target: str |
     return write_version(t.traffic_breakdown(ev, hours=4), target or work_dir(spark, "traffic_breakdown"))
 
 
+def publish_daily_traffic(
+    spark: SparkSession, data_dir: str, target: str | None = None, state: str | None = None
+) -> DataFrame:
+    """Add the events of ``data_dir`` to the daily traffic table at ``target``; see :mod:`martkit.plans.daily_traffic`."""
+    (ev,) = inputs(spark, data_dir, "web_events")
+    target = target or work_dir(spark, "daily_traffic")
+    return daily_traffic.publish_daily_traffic(ev, target, state or f"{target}_state")
+
+
+def score_topic_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each account holder is to read about sport from 11 March 2024 on."""
+    acc, ev = inputs(spark, data_dir, "accounts", "web_events")
+    return topic_scores(acc, ev)
+
+
 def mean_session_length(spark: SparkSession, data_dir: str) -> DataFrame:
     (ev,) = inputs(spark, data_dir, "web_events")
     return s.mean_session_length(ev, 300, s.HOUR_SECONDS)

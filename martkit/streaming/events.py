@@ -12,7 +12,9 @@ sessions that are close enough.  A replayed batch overwrites what it wrote befor
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,7 @@ from pyspark.sql.utils import AnalysisException
 
 from martkit.functions.clicks import day_part, event_time
 from martkit.operators.prefix import islands
+from martkit.operators.ranking import top_k_per_group
 from martkit.session import configure
 from martkit.sources.tables import WEB_EVENTS
 from martkit.streaming.common import file_stream, run_available, touched
@@ -39,12 +42,27 @@ SESSIONS = T.StructType([
     BATCH,
 ])
 
+PAGE_VISITORS = T.StructType([
+    T.StructField("window_start", T.TimestampType()),
+    *[WEB_EVENTS[c] for c in ("page_id", "user_id")],
+    T.StructField("day", T.LongType()),
+    BATCH,
+])
+TRENDING = T.StructType([
+    T.StructField("window_start", T.TimestampType()),
+    T.StructField("rank", T.IntegerType()),
+    T.StructField("page_id", T.IntegerType()),
+    T.StructField("visitors", T.LongType()),
+])
+
 
-def _read(spark: SparkSession, root: str, schema: T.StructType, folders: str = "") -> DataFrame:
+def read_stored(spark: SparkSession, root: str, schema: T.StructType, folders: str = "") -> DataFrame:
     """Rows of the table at ``root``, or of the ``folders`` pattern in it; none if nothing is there."""
     try:
         return spark.read.schema(schema).option("basePath", root).parquet(f"{root}/{folders}")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -52,27 +70,33 @@ def _in_days(days: Iterable[int], batch: str = "*") -> str:
     return f"day={{{','.join(map(str, days))}}}/batch={batch}"
 
 
-def store_new_events(batch: DataFrame, root: str, batch_id: int) -> DataFrame:
-    """Store the events of ``batch`` that no earlier batch held, and return them read back.
-
-    Events without a time are kept with those of day 0.
-    """
-    spark = batch.sparkSession
-    day = F.coalesce(F.floor(F.col("epoch_s") / 86_400), F.lit(0)).cast("long")
-    events = batch.withColumn("day", day)
-    days = touched(events, "day")
-    earlier = _read(spark, root, EVENTS, _in_days(days)).filter(F.col("batch") < batch_id)
-    seen = earlier.select(F.col("event_id").alias("_seen"))
-    new = events.dropDuplicates(["event_id"]).join(seen, F.col("event_id").eqNullSafe(F.col("_seen")), "left_anti")
+def store_new_rows(rows: DataFrame, key: Sequence[str], root: str, batch_id: int, schema: T.StructType) -> DataFrame:
+    """Store the ``rows`` whose ``key`` no earlier batch held on their ``day``, and return them read back."""
+    spark = rows.sparkSession
+    days = touched(rows, "day")
+    earlier = read_stored(spark, root, schema, _in_days(days)).filter(F.col("batch") < batch_id)
+    seen = earlier.select(*[F.col(c).alias(f"_{c}") for c in key])
+    alike = reduce(and_, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in key))
+    new = rows.dropDuplicates(list(key)).join(seen, alike, "left_anti")
     (
-        new.select("event_id", "user_id", "epoch_s", "action", "day", F.lit(batch_id).alias("batch"))
+        new.withColumn("batch", F.lit(batch_id))
+        .select(schema.fieldNames())
         .hint("rebalance", "day")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day", "batch")
         .parquet(root)
     )
-    return _read(spark, root, EVENTS, _in_days(days, str(batch_id)))
+    return read_stored(spark, root, schema, _in_days(days, str(batch_id)))
+
+
+def store_new_events(batch: DataFrame, root: str, batch_id: int) -> DataFrame:
+    """Store the events of ``batch`` that no earlier batch held, and return them read back.
+
+    Events without a time are kept with those of day 0.
+    """
+    day = F.coalesce(F.floor(F.col("epoch_s") / 86_400), F.lit(0)).cast("long")
+    return store_new_rows(batch.withColumn("day", day), ["event_id"], root, batch_id, EVENTS)
 
 
 def _additions(
@@ -88,7 +112,7 @@ def _additions(
         reduced(new).write.mode("overwrite").parquet(f"{root}/additions/batch={batch_id}")
 
     run_available(file_stream(spark, source, WEB_EVENTS, max_files_per_trigger), handle, checkpoint)
-    return _read(spark, f"{root}/additions", schema)
+    return read_stored(spark, f"{root}/additions", schema)
 
 
 def stream_visit_counts(
@@ -147,3 +171,42 @@ def stream_sessions(
 
     added = _additions(spark, source, output_root, checkpoint, max_files_per_trigger, SESSIONS, own_sessions)
     return merge_sessions(added, "batch", gap_s)
+
+
+def stream_trending_pages(
+    spark: SparkSession, source: str, output_root: str, checkpoint: str,
+    hours: int = 4, k: int = 5, max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Keep the ``k`` pages with most distinct visitors of every window current.
+
+    Windows are ``hours`` long and start at midnight UTC.  A batch stores only visitors
+    that a page did not have in the window yet, so late and repeated rows count once, and
+    then ranks the days it touched anew: ``trending/day=<d>`` is the table to read.
+    Returns ``window_start, rank, page_id, visitors``.
+    """
+    configure(spark)
+    root = output_root.rstrip("/")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        start = F.col("epoch_s") - F.pmod(F.pmod("epoch_s", F.lit(86_400)), F.lit(hours * 3600))
+        read = batch.filter("page_id is not null").select(
+            F.timestamp_seconds(start).alias("window_start"), "page_id", "user_id",
+            F.floor(F.col("epoch_s") / 86_400).cast("long").alias("day"),
+        )
+        visitors = f"{root}/page_visitors"
+        days = touched(store_new_rows(read, ["window_start", "page_id", "user_id"], visitors, batch_id, PAGE_VISITORS), "day")
+        if not days:
+            return
+        stored = read_stored(spark, visitors, PAGE_VISITORS, _in_days(days)).filter(F.col("batch") <= batch_id)
+        counted = stored.groupBy("day", "window_start", "page_id").agg(F.count(F.lit(1)).alias("visitors"))
+        ranked = top_k_per_group(counted, ["day", "window_start"], [F.desc("visitors"), F.asc("page_id")], k)
+        (
+            ranked.select(*TRENDING.fieldNames(), "day")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("day")
+            .parquet(f"{root}/trending")
+        )
+
+    run_available(file_stream(spark, source, WEB_EVENTS, max_files_per_trigger), handle, checkpoint)
+    return read_stored(spark, f"{root}/trending", TRENDING).select(TRENDING.fieldNames())
