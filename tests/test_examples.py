@@ -228,13 +228,13 @@ def test_russian_collation_orders_yo_with_ye(spark):
 
 
 def test_ledger_text_files_round_trip(spark, tmp_path):
-    from martkit.sources.text import read_ledger_files
+    from martkit.sources.text import read_ledger_files, write_ledger_files
 
     # made-up ledger lines, with a blank line, a carriage return and a junk tail
     rows = [(1, 1, "1, 2 "), (1, 2, ""), (1, 3, "5, 6 \r"), (1, 4, " -6"),
             (2, 1, "7, 8 xx"), (2, 2, "  "), (2, 3, " -1")]
     lines = spark.createDataFrame(rows, LEDGER_LINES)
-    ledger.write_ledger_files(lines, str(tmp_path / "files"))
+    write_ledger_files(lines, str(tmp_path / "files"))
     back = read_ledger_files(spark, str(tmp_path / "files"))
     assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
 

@@ -18,6 +18,7 @@ from martkit.plans import salaries, upkeep
 from martkit.plans.daily_traffic import publish_daily_traffic
 from martkit.sources.sinks import latest_version
 from martkit.sources.tables import EMPLOYEES, LEDGER_LINES, LEDGER_RUNS, SALARY_CHANGES, WEB_EVENTS
+from martkit.sources.text import read_ledger_files, write_ledger_files
 from martkit.streaming.events import stream_trending_pages
 
 DAY = 86_400
@@ -107,6 +108,21 @@ def ledgers(spark, folder, ledgers: dict[int, list[str]], runs: dict[int, int])
     return str(folder)
 
 
+def test_long_ledger_is_written_and_read_by_many_tasks(spark, tmp_path):
+    rows = [(7, n, rng) for n in range(1, 3001) for rng in [f"{n % 99}, {n % 7} " + "x" * (n % 40) + "\r" * (n % 2)]]
+    lines = spark.createDataFrame([*rows, (8, 1, ""), (8, 2, " 0")], LEDGER_LINES)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+        write_ledger_files(lines, str(tmp_path / "files"), tasks=6)
+        back = read_ledger_files(spark, str(tmp_path / "files"))
+        files = list((tmp_path / "files" / "ledger_id=7").glob("part-*"))
+        assert len(files) > 2 and back.rdd.getNumPartitions() > len(files)
+        assert sorted(map(tuple, back.collect())) == sorted(map(tuple, lines.collect()))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_ledger_database_continues_ids_and_balance(spark, tmp_path):
     held = {3: ["5, 1 ", "9, 2 ", " 11"], 1: ["1, 4 ", " -3"], 2: ["1, 1 ", " 7"], 5: [" 0"]}
     folder = ledgers(spark, tmp_path / "a", held, {1: 1, 2: 1, 3: 2, 4: 1, 5: 0})
