@@ -1,28 +1,18 @@
 """Incremental ledger load with a running balance carried across batches.
 
-The output holds one row per entry ``seq`` with the whole table's running
-balance, bucketed by ranges of ``seq`` (``floor(seq / width)``).  A batch:
-
-1. drops entries whose ``seq`` is already stored (replays), reading only the
-   buckets its entries fall into;
-2. restates every stored row from the lowest new ``seq`` on: the buckets at
-   and after it are re-read, merged with the new entries and given running
-   sums that start from the totals of all earlier buckets;
-3. writes those buckets and their totals as version ``batch_id``.
-
-Entries normally arrive in rising ``seq``, so step 2 touches the last bucket
-or two; an entry loaded late restates the rows after it, as the balance
-definition requires.  The carried totals come from a table with one row per
-bucket, written by earlier batches only.
+Entries are stored in ranges of ``seq`` (``floor(seq / width)``), each with the sums of
+its own range up to it.  The totals of the ranges are kept apart and are added on reading.
+A batch drops entries that are already stored (replays), and rewrites the ranges of its
+new entries as version ``batch_id``.  So an entry that is loaded late restates one range;
+the balances of all later entries follow from its total.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from martkit.operators.prefix import running_sums
 from martkit.session import configure
 from martkit.sources.buckets import BucketedTable
 from martkit.sources.tables import LEDGER_ENTRIES
@@ -47,9 +37,11 @@ TOTALS = T.StructType([
     T.StructField("c2", T.LongType()),
 ])
 
+SUMS = ("s1", "c1", "s2", "c2")  # sum and number of non-NULL values of both columns
+
 
 class LedgerTable:
-    """Running-balance table under ``root``: rows and per-bucket totals."""
+    """Running-balance table under ``root``: entries, and the totals of their ranges."""
 
     def __init__(self, spark: SparkSession, root: str, width: int = 100_000):
         self.spark = spark
@@ -62,46 +54,34 @@ class LedgerTable:
 
     def result(self) -> DataFrame:
         """The table: ``seq, ledger_id, col1, col2, balance``."""
-        r = self.rows.read()
-        balance = F.when((F.col("c1") > 0) & (F.col("c2") > 0), F.col("s1") - F.col("s2")).cast("long")
-        return r.select("seq", "ledger_id", "col1", "col2", balance.alias("balance"))
+        earlier = Window.orderBy("range_no").rowsBetween(Window.unboundedPreceding, -1)  # one row a range
+        carried = self.totals.read().select(
+            "range_no", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"{c}_before") for c in SUMS]
+        )
+        rows = self.rows.read().withColumn("range_no", self.range_of(F.col("seq")).cast("long"))
+        s1, c1, s2, c2 = (F.col(c) + F.col(f"{c}_before") for c in SUMS)
+        balance = F.when((c1 > 0) & (c2 > 0), s1 - s2).cast("long").alias("balance")
+        return rows.join(carried, "range_no").select("seq", "ledger_id", "col1", "col2", balance)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Add one batch of entries (``seq, ledger_id, col1, col2``) as version ``batch_id``."""
         entries = batch.select("seq", "ledger_id", "col1", "col2").dropDuplicates(["seq"])
         entries = entries.withColumn("_range", self.range_of(F.col("seq")))
-        entry_ranges = touched(entries, "_range")
-        if not entry_ranges:
+        stored = self.rows.read(before=batch_id, buckets=touched(entries, "_range")).select("seq")
+        new = entries.join(stored, "seq", "left_anti")
+        affected = touched(new, "_range")
+        if not affected:
             return
-        stored = self.rows.read(before=batch_id, buckets=entry_ranges).select("seq")
-        new = entries.join(stored, "seq", "left_anti").drop("_range")
-        low = new.agg(F.min("seq")).first()[0]
-        if low is None:
-            return
-        low_range = int(low // self.width)
-        current = self.rows.current(before=batch_id)
-        affected = sorted({r for r in current if r >= low_range} | {r for r in entry_ranges if r >= low_range})
-        earlier = [r for r in current if r < low_range]
-        carry = self.totals.read(before=batch_id, buckets=earlier).agg(
-            *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("s1", "c1", "s2", "c2")]
-        ).first()
         old = self.rows.read(before=batch_id, buckets=affected).select("seq", "ledger_id", "col1", "col2")
-        rows = old.unionByName(new)
-        sums = running_sums(rows, "seq", [], ["col1", "col2"])
-        out = sums.select(
-            "seq", "ledger_id", "col1", "col2",
-            (F.col("col1_sum") + F.lit(carry["s1"])).cast("long").alias("s1"),
-            (F.col("col1_count") + F.lit(carry["c1"])).cast("long").alias("c1"),
-            (F.col("col2_sum") + F.lit(carry["s2"])).cast("long").alias("s2"),
-            (F.col("col2_count") + F.lit(carry["c2"])).cast("long").alias("c2"),
-        )
-        self.rows.write(out, self.range_of(F.col("seq")), batch_id, affected)
-        totals = rows.groupBy(self.range_of(F.col("seq")).cast("long").alias("range_no")).agg(
-            F.coalesce(F.sum("col1"), F.lit(0)).cast("long").alias("s1"),
-            F.count("col1").alias("c1"),
-            F.coalesce(F.sum("col2"), F.lit(0)).cast("long").alias("s2"),
-            F.count("col2").alias("c2"),
-        )
+        rows = old.unionByName(new.drop("_range")).withColumn("_range", self.range_of(F.col("seq")))
+        upto = Window.partitionBy("_range").orderBy("seq")  # at most ``width`` entries
+        values = (F.coalesce(F.sum("col1").over(upto), F.lit(0)), F.count("col1").over(upto),
+                  F.coalesce(F.sum("col2").over(upto), F.lit(0)), F.count("col2").over(upto))
+        summed = rows.select("*", *[v.cast("long").alias(c) for c, v in zip(SUMS, values)])
+        self.rows.write(summed, self.range_of(F.col("seq")), batch_id, affected)
+        last = self.rows.read(before=batch_id + 1, buckets=affected)
+        range_no = self.range_of(F.col("seq")).cast("long").alias("range_no")
+        totals = last.groupBy(range_no).agg(*[F.max_by(c, "seq").alias(c) for c in SUMS])
         self.totals.write(totals, F.col("range_no").cast("int"), batch_id, affected)
 
 

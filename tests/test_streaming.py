@@ -58,6 +58,17 @@ def test_ledger_batch_replay_leaves_table_unchanged(spark, tmp_path):
     assert {r["seq"]: r["balance"] for r in table.result().collect()} == {1: 1, 2: 4, 4: 6}
 
 
+def test_late_entry_rewrites_its_own_range_only(spark, tmp_path):
+    table = stream_ledger.LedgerTable(spark, str(tmp_path / "t"), width=10)
+    entries = [entry(i, 1, i, None if i % 4 else 1, 0) for i in range(1, 60) if i != 13]
+    late = [entry(13, 1, 1000, 5, 9)]
+    table.apply(spark.createDataFrame(entries, LEDGER_ENTRIES), 0)
+    table.apply(spark.createDataFrame(late, LEDGER_ENTRIES), 1)
+    assert table.rows.holding(1) == table.totals.holding(1) == [1]
+    everything = spark.createDataFrame(entries + late, LEDGER_ENTRIES)
+    assert spark_rows(table.result()) == spark_rows(ledger.running_balance(everything))
+
+
 def event(event_id, user_id, epoch_s, action="visit", received=0):
     return (event_id, user_id, epoch_s, action, 1, "Sport", True, at(received))
 
