@@ -3,7 +3,8 @@
 Each run takes the events received since the previous run and the current
 accounts, and recomputes only the mart rows that can have changed:
 
-* accounts whose visitor has newly received events (late events included:
+* accounts whose visitor has newly received events, those of the last run's final
+  instant among them, as more rows can land with the same stamp (late events included:
   the visitor's features are recomputed from all of their events received so
   far, so a late event lands in the right session and day part);
 * accounts that are new or whose row differs from the previous run's
@@ -87,7 +88,7 @@ class MartRefresher:
         if until is None:
             until = events.agg(F.max("received_at")).first()[0]
         received = events.filter(F.col("received_at") <= F.lit(until)) if until is not None else events
-        arrived = received if since is None else received.filter(F.col("received_at") > F.lit(since))
+        arrived = received if since is None else received.filter(F.col("received_at") >= F.lit(since))
 
         now = accounts.select(
             "account_id", "user_id", F.xxhash64(*[F.col(c) for c in accounts.columns]).alias("_row_hash")

@@ -7,7 +7,8 @@ with the stored events of the days it covers, and no state outlives a batch.
 A batch adds to a result and rewrites nothing: its new events are stored under
 ``events/day=<d>/batch=<b>``, and what they come to (counts, or sessions of their
 own) under ``additions/batch=<b>``.  Reading a result sums the counts, or joins the
-sessions that are close enough.  A replayed batch overwrites what it wrote before.
+sessions that are close enough.  Older additions are merged now and then.  A replayed
+batch overwrites what it wrote before.
 """
 
 from __future__ import annotations
@@ -25,9 +26,12 @@ from martkit.functions.clicks import day_part, event_time
 from martkit.operators.prefix import islands
 from martkit.operators.ranking import top_k_per_group
 from martkit.session import configure
+from martkit.sources.sinks import latest_version, read_version, write_version
 from martkit.sources.tables import WEB_EVENTS
 from martkit.streaming.common import file_stream, run_available, touched
 
+# Batches whose additions are merged into one table.
+MERGE_EVERY = 32
 BATCH = T.StructField("batch", T.LongType())
 EVENTS = T.StructType([
     *[WEB_EVENTS[c] for c in ("event_id", "user_id", "epoch_s", "action")], T.StructField("day", T.LongType()), BATCH
@@ -101,18 +105,32 @@ def store_new_events(batch: DataFrame, root: str, batch_id: int) -> DataFrame:
 
 def _additions(
     spark: SparkSession, source: str, output_root: str, checkpoint: str, max_files_per_trigger: int | None,
-    schema: T.StructType, reduced: Callable[[DataFrame], DataFrame],
+    schema: T.StructType, reduced: Callable[[DataFrame], DataFrame], merged: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """Process what has landed; the ``reduced`` new events of every batch so far."""
+    """Process what has landed; what the ``reduced`` new events of all batches come to when ``merged``.
+
+    After every ``MERGE_EVERY`` batches their additions are merged into one version, so
+    reading the result never takes more folders than that.
+    """
     configure(spark)
     root = output_root.rstrip("/")
 
+    def current(merges: int) -> DataFrame:
+        """All additions: those of so many merges in one table, later ones batch by batch."""
+        later = read_stored(spark, f"{root}/additions", schema).filter(F.col("batch") >= merges * MERGE_EVERY)
+        earlier = read_version(spark, f"{root}/merged", merges)
+        return later if earlier is None else later.unionByName(earlier.select(schema.fieldNames()))
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         new = store_new_events(batch, f"{root}/events", batch_id)
         reduced(new).write.mode("overwrite").parquet(f"{root}/additions/batch={batch_id}")
+        merges, left = divmod(batch_id + 1, MERGE_EVERY)
+        if not left:
+            upto = current(merges - 1).filter(F.col("batch") <= batch_id)
+            write_version(merged(upto).withColumn("batch", F.lit(batch_id).cast("long")), f"{root}/merged", merges)
 
     run_available(file_stream(spark, source, WEB_EVENTS, max_files_per_trigger), handle, checkpoint)
-    return read_stored(spark, f"{root}/additions", schema)
+    return merged(current(latest_version(spark, f"{root}/merged")))
 
 
 def stream_visit_counts(
@@ -123,8 +141,10 @@ def stream_visit_counts(
     def visits(new: DataFrame) -> DataFrame:
         return new.filter(F.col("action") == "visit").groupBy("user_id").agg(F.count(F.lit(1)).alias("visits"))
 
-    added = _additions(spark, source, output_root, checkpoint, max_files_per_trigger, VISITS, visits)
-    return added.groupBy("user_id").agg(F.sum("visits").alias("visits"))
+    def summed(added: DataFrame) -> DataFrame:
+        return added.groupBy("user_id").agg(F.sum("visits").alias("visits"))
+
+    return _additions(spark, source, output_root, checkpoint, max_files_per_trigger, VISITS, visits, summed)
 
 
 def stream_day_part_activity(
@@ -137,8 +157,10 @@ def stream_day_part_activity(
         part = day_part(event_time(F.col("epoch_s")), hours).alias("day_part")
         return new.groupBy(part).agg(F.count(F.lit(1)).alias("events"))
 
-    added = _additions(spark, source, output_root, checkpoint, max_files_per_trigger, DAY_PARTS, activity)
-    return added.groupBy("day_part").agg(F.sum("events").alias("events"))
+    def summed(added: DataFrame) -> DataFrame:
+        return added.groupBy("day_part").agg(F.sum("events").alias("events"))
+
+    return _additions(spark, source, output_root, checkpoint, max_files_per_trigger, DAY_PARTS, activity, summed)
 
 
 def merge_sessions(parts: DataFrame, tie: str, gap_s: int = 300) -> DataFrame:
@@ -169,8 +191,10 @@ def stream_sessions(
         )
         return merge_sessions(single, "event_id", gap_s)
 
-    added = _additions(spark, source, output_root, checkpoint, max_files_per_trigger, SESSIONS, own_sessions)
-    return merge_sessions(added, "batch", gap_s)
+    def joined(added: DataFrame) -> DataFrame:
+        return merge_sessions(added, "batch", gap_s)
+
+    return _additions(spark, source, output_root, checkpoint, max_files_per_trigger, SESSIONS, own_sessions, joined)
 
 
 def stream_trending_pages(

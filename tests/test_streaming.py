@@ -103,6 +103,20 @@ def test_event_streams_match_batch_results(spark, tmp_path, job):
     assert spark_rows(got) == spark_rows(expected)
 
 
+@pytest.mark.parametrize("job", ["sessions", "visits"])
+def test_merged_additions_give_the_same_result(spark, tmp_path, monkeypatch, job):
+    src, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
+    monkeypatch.setattr(stream_events, "MERGE_EVERY", 2)
+    batches = [*feed_batches(), [event(7, 8, 1_704_067_200 + 90)], [event(2, 7, 1_704_067_400, "click")]]
+    for rows in batches:
+        land(spark, rows, WEB_EVENTS, src)
+        got = run(spark, job, src, out, ck)
+    everything = spark.createDataFrame([r for b in batches for r in b], WEB_EVENTS)
+    expected = sessions.session_rows(everything) if job == "sessions" else clickstream.visit_counts(everything)
+    assert spark_rows(got) == spark_rows(expected)
+    assert {p.name for p in (tmp_path / "out" / "merged").glob("version=*")} == {"version=1", "version=2"}
+
+
 def run(spark, job, src, out, ck):
     fn = {
         "sessions": stream_events.stream_sessions,
