@@ -13,7 +13,7 @@ from martkit.plans import traffic as t
 from martkit.plans.refresh import MartRefresher, refresh_in_steps
 from martkit.plans.topic_readers import topic_scores
 from martkit.session import work_dir
-from martkit.sources.sinks import write_table, write_version
+from martkit.sources.sinks import write_version
 
 
 def visitor_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,24 +219,24 @@ def approx_session_length_quantiles(spark: SparkSession, data_dir: str) -> DataF
     return s.approx_session_length_quantiles(ev)
 
 
-def build_visitor_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the visitor mart by the original rules and write it as a table."""
+def build_visitor_mart(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Build the visitor mart by the original rules, as a new version of the table at ``target``."""
     acc, ev = inputs(spark, data_dir, "accounts", "web_events")
-    return write_table(m.build_visitor_mart(acc, ev), work_dir(spark, "visitor_mart"))
+    return write_version(m.build_visitor_mart(acc, ev), target or work_dir(spark, "visitor_mart"))
 
 
-def build_visitor_mart_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the corrected visitor mart and write it as a table."""
+def build_visitor_mart_corrected(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Build the corrected visitor mart, as a new version of the table at ``target``."""
     acc, ev = inputs(spark, data_dir, "accounts", "web_events")
-    return write_table(
-        m.build_visitor_mart_corrected(acc, ev), work_dir(spark, "visitor_mart_corrected")
+    return write_version(
+        m.build_visitor_mart_corrected(acc, ev), target or work_dir(spark, "visitor_mart_corrected")
     )
 
 
-def select_target_audience(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the visitor mart, then the most engaged half of it as the audience table."""
+def select_target_audience(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write the visitor mart, then the most engaged half of it as a new version of the table at ``target``."""
     mart = build_visitor_mart(spark, data_dir)
-    return write_table(m.select_target_audience(mart, 0.5), work_dir(spark, "target_audience"))
+    return write_version(m.select_target_audience(mart, 0.5), target or work_dir(spark, "target_audience"))
 
 
 def audience_top_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -152,21 +152,21 @@ def department_bonus_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return w.department_bonus_totals(emp, scores)
 
 
-def build_department_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the department report and write it as a table."""
+def build_department_report(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Compute the department report and write it as a new version of the table at ``target``."""
     emp, dept, scores = inputs(spark, data_dir, "employees", "departments", "scores")
-    return write_table(w.department_report(emp, dept, scores), work_dir(spark, "department_report"))
+    return write_version(w.department_report(emp, dept, scores), target or work_dir(spark, "department_report"))
 
 
-def apply_bonus_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the employee table as version 1, then the table with bonus as version 2.
+def apply_bonus_coefficients(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write the employee table, then the table with bonus, as new versions of the table at ``target``.
 
-    Version 1 stays readable after the change.
+    The version before stays readable after the change.
     """
     emp, scores = inputs(spark, data_dir, "employees", "scores")
-    root = work_dir(spark, "employees")
-    before = write_version(emp, root, 1)
-    return write_version(w.apply_bonus_coefficients(before, scores), root, 2)
+    root = target or work_dir(spark, "employees")
+    before = write_version(emp, root)
+    return write_version(w.apply_bonus_coefficients(before, scores), root)
 
 
 def build_salary_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

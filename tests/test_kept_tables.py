@@ -170,3 +170,19 @@ def test_monthly_payroll_counts_changes_from_their_day(spark):
     )
     # 28 days at 2900, one at 5800 and one at 290, over 29 days
     assert [(r.department, r.staff, float(r.cost)) for r in got.collect()] == [("Sales", 2, 3010.0)]
+
+
+def test_writing_jobs_take_a_target_and_keep_older_versions(spark, data_root, tmp_path):
+    from martkit.jobs import clickstream, tables, workforce
+    from martkit.sources.sinks import read_version
+
+    data_dir, report = str(data_root / "sf0.001"), str(tmp_path / "report")
+    first = workforce.build_department_report(spark, data_dir, report)
+    workforce.build_department_report(spark, data_dir, report)
+    assert latest_version(spark, report) == 2
+    assert spark_rows(read_version(spark, report, 1)) == spark_rows(first)
+    mart = str(tmp_path / "mart")
+    assert clickstream.build_visitor_mart_corrected(spark, data_dir, mart).count() == read_version(spark, mart).count()
+    receipt = tables.erase_underage_visitors(spark, data_dir, str(tmp_path / "erased"))
+    kept = spark.read.parquet(str(tmp_path / "erased" / "accounts"))
+    assert receipt.agg(F.sum("accounts")).first()[0] + kept.count() == spark.read.parquet(f"{data_dir}/accounts.parquet").count()
