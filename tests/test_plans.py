@@ -74,7 +74,8 @@ def test_hot_visitor_is_split_over_many_ranges(spark):
 WRITING = {
     "build_visitor_mart", "build_visitor_mart_corrected", "select_target_audience", "audience_top_pages",
     "refresh_visitor_mart", "build_department_report", "apply_bonus_coefficients", "ledger_scheduled_run",
-    "ledger_files_roundtrip",
+    "ledger_files_roundtrip", "load_ledger_database", "publish_daily_traffic", "publish_traffic_breakdown",
+    "build_salary_history",
 }
 
 
