@@ -8,6 +8,7 @@ from martkit.jobs.common import inputs
 from martkit.plans import clickstream as c
 from martkit.plans import daily_traffic
 from martkit.plans import mart as m
+from martkit.plans import reading_circles
 from martkit.plans import sessions as s
 from martkit.plans import traffic as t
 from martkit.plans.refresh import MartRefresher, refresh_in_steps
@@ -194,6 +195,12 @@ def score_topic_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_scores(acc, ev)
 
 
+def recommend_pages_to_readers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five pages to offer each account holder who read anything before 11 March 2024."""
+    acc, ev = inputs(spark, data_dir, "accounts", "web_events")
+    return reading_circles.recommend_pages_to_readers(acc, ev, k=5)
+
+
 def mean_session_length(spark: SparkSession, data_dir: str) -> DataFrame:
     (ev,) = inputs(spark, data_dir, "web_events")
     return s.mean_session_length(ev, 300, s.HOUR_SECONDS)
