@@ -7,7 +7,7 @@ the last return the columns of the documents.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.llm.contamination import find_benchmark_passages
@@ -20,40 +20,51 @@ from martkit.llm.texts import read
 from martkit.session import configure, work_dir
 
 
+def _key() -> Column:
+    """What tells documents apart: their id and text, since different texts can share an id."""
+    return F.struct("doc_id", F.xxhash64("text").alias("text"))
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    return docs.select(_key().alias("key"), "text", "lang", "source")
+
+
 def _matching(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The documents whose id is among ``chosen``, which may repeat ids or hold a null."""
-    ids = chosen.select(F.col("doc_id").alias("_chosen"))
-    return docs.join(ids, docs["doc_id"].eqNullSafe(F.col("_chosen")), "left_semi")
+    """The documents whose key is among ``chosen``, which may repeat keys."""
+    chosen = chosen.select("key")
+    return docs.join(chosen, _key() == chosen["key"], "left_semi")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose language can be told; texts without letters go."""
-    languages = identify_language(docs, docs.filter(~held_out()))
+    """Documents whose language can be told; null texts and those without letters go."""
+    languages = identify_language(_keyed(docs), docs.filter(~held_out()), id_col="key")
     return _matching(docs, languages.filter(F.col("lang_pred") != UNDETERMINED))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates: the one with the smallest id."""
-    kept = _matching(docs, find_near_duplicates(docs).filter("kept"))
-    text = F.xxhash64("text")  # repeated rows share the smallest id
-    return kept.withColumn("_text", text).dropDuplicates(["doc_id", "_text"]).drop("_text")
+    """One document of each group of near-duplicates: the one with the smallest id.
+
+    Of rows that repeat an id and its text, one stays.
+    """
+    kept = find_near_duplicates(_keyed(docs), id_col="key").filter("kept")
+    return _matching(docs, kept).dropDuplicates(["doc_id", "text"])
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that benchmark passages make up less than a twentieth of."""
-    found = find_benchmark_passages(docs, read(spark, data_dir, "benchmark"))
+    """Documents that benchmark passages make up less than a twentieth of; null texts have none."""
+    found = find_benchmark_passages(_keyed(docs), read(spark, data_dir, "benchmark"), id_col="key")
     return _matching(docs, found.filter(~contaminated()))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Every document as often as the mix of sources takes it, up to three times."""
-    mix = mix_sources(docs).filter("taken > 0")
-    times = mix.groupBy(F.col("doc_id").alias("_id")).agg(F.max(F.col("taken") / F.col("size")).cast("int").alias("_n"))
-    return (
-        docs.join(times, docs["doc_id"].eqNullSafe(F.col("_id")))
-        .withColumn("_time", F.explode(F.sequence(F.lit(1), F.col("_n"))))
-        .select(docs.columns)
-    )
+    """Every document as often as the mix of sources takes it, up to three times.
+
+    Texts without words add nothing to a mix, so they go.
+    """
+    mix = mix_sources(_keyed(docs), id_col="key").filter("taken > 0")
+    times = mix.groupBy("key").agg(F.max(F.col("taken") / F.col("size")).cast("int").alias("times"))
+    copies = times.select("key", F.explode(F.sequence(F.lit(1), "times"))).select("key")
+    return docs.join(copies, _key() == copies["key"]).select([docs[c] for c in docs.columns])
 
 
 def sharded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
