@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martkit.session import checkpoint_root, shuffle_partitions
@@ -31,6 +31,10 @@ BUCKET = "_bucket"
 # Rows per range bucket the automatic sizing aims at: a (group, bucket) slice
 # of a hot group then stays within one task's memory whatever the table size.
 TARGET_ROWS_PER_BUCKET = 1_000_000
+# Rows that one task sorts.  They take some hundred bytes each in memory however small they
+# are on disk, so shuffles of whole tables are cut by rows; Spark would join small partitions
+# until they have a set size on disk, which can be millions of rows.
+ROWS_PER_TASK = 500_000
 # Bounds written into a plan; where more ranges are needed, each of these is cut again.
 MAX_PLAN_BOUNDS = 512
 
@@ -76,21 +80,37 @@ def _cut_again(df: DataFrame, column: str, ranges: int) -> DataFrame:
     return found.withColumn(BUCKET, F.col(BUCKET) * ranges + place).select(df.columns)
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """Tasks to spread so many ``rows`` over: one per ``ROWS_PER_TASK``, and one per core at least."""
+    return max(spark.sparkContext.defaultParallelism, -(-int(rows) // ROWS_PER_TASK))
+
+
 def add_buckets(
     df: DataFrame, column: str, buckets: int | None = None, target_rows: int | None = None
 ) -> DataFrame:
+    """Add the ``_bucket`` column; see :func:`add_counted_buckets`."""
+    return add_counted_buckets(df, column, buckets, target_rows)[0]
+
+
+def add_counted_buckets(
+    df: DataFrame, column: str, buckets: int | None = None, target_rows: int | None = None
+) -> tuple[DataFrame, int]:
     """Add the ``_bucket`` column: the order-preserving range of numeric ``column``.
 
     The bounds are quantiles of ``column``, so the ranges hold about as many rows
     each however its values are spread.  Without ``buckets`` there are as many
     ranges as the session's shuffle width, or one per ``target_rows`` if that is
     more.  Up to ``MAX_PLAN_BOUNDS`` bounds are written into the plan as constants;
-    more ranges are found in two steps, so a plan does not grow with the table.
+    more ranges are found in two steps, so a plan does not grow with the table.  Returns
+    the number of tasks that suits the rows as well.
     """
 
     def measured(ranges: int) -> Row:
         cuts = _cuts(min(ranges, MAX_PLAN_BOUNDS))
-        return df.agg(F.count(column).alias("n"), F.percentile_approx(column, cuts, 4 * len(cuts) + 4).alias("qs")).first()
+        return df.agg(
+            F.count(F.lit(1)).alias("rows"), F.count(column).alias("n"),
+            F.percentile_approx(column, cuts, 4 * len(cuts) + 4).alias("qs"),
+        ).first()
 
     planned = buckets or max(1, shuffle_partitions(df.sparkSession))
     stats = measured(planned)
@@ -99,11 +119,12 @@ def add_buckets(
         if planned < MAX_PLAN_BOUNDS:
             stats = measured(wanted)
         planned = wanted
+    tasks = tasks_for(df.sparkSession, stats["rows"])
     if not stats["n"] or planned <= 1:
-        return df.withColumn(BUCKET, F.lit(0))
+        return df.withColumn(BUCKET, F.lit(0)), tasks
     ranged = df.withColumn(BUCKET, bucket_of(F.col(column), sorted(set(stats["qs"]))))
     again = min(-(-planned // MAX_PLAN_BOUNDS), MAX_PLAN_BOUNDS)
-    return _cut_again(ranged, column, again) if again > 1 else ranged
+    return (_cut_again(ranged, column, again) if again > 1 else ranged), tasks
 
 
 def with_next(

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from martkit.functions.clicks import second_of_hour
 from martkit.functions.numeric import floor_div
-from martkit.operators.prefix import BUCKET, add_buckets, with_next
+from martkit.operators.prefix import BUCKET, add_counted_buckets, with_next
 from martkit.operators.ranking import top_k_per_group
 
 HOUR_SECONDS = "hour_seconds"
@@ -58,14 +58,13 @@ def sessionize(
     Returns ``event_id, user_id, epoch_s, gap, is_start, session_no`` plus the
     ``keep`` columns, one row per distinct ``event_id``.  ``session_no`` counts
     the visitor's session starts up to and including the event (the first
-    session is 1).  With ``_bucket`` in ``keep``, the time ranges that the events
-    already have are used and kept.
+    session is 1).  With ``_bucket`` in ``keep``, the events' time ranges are kept.
     """
-    cols = ["event_id", "user_id", "epoch_s", *keep]
-    bucketed = events.select(*cols) if BUCKET in keep else add_buckets(events.select(*cols), "epoch_s", buckets)
+    cols = ["event_id", "user_id", "epoch_s", *[c for c in keep if c != BUCKET]]
+    bucketed, tasks = add_counted_buckets(events.select(*cols), "epoch_s", buckets)
     # Copies of an event share every column, so they meet in one (user, range)
     # partition and are removed there without a shuffle of their own.
-    ev = bucketed.repartition("user_id", BUCKET).distinct()
+    ev = bucketed.repartition(tasks, "user_id", BUCKET).distinct()
 
     w = Window.partitionBy("user_id", BUCKET).orderBy("epoch_s", "event_id")
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -132,8 +131,8 @@ def session_marks(
     starts.  Returns ``event_id, user_id, epoch_s, gap, is_start`` plus ``keep``.
     """
     cols = ["event_id", "user_id", "epoch_s", *keep]
-    bucketed = add_buckets(events.select(*cols), "epoch_s", buckets)
-    ev = bucketed.repartition("user_id", BUCKET).distinct()
+    bucketed, tasks = add_counted_buckets(events.select(*cols), "epoch_s", buckets)
+    ev = bucketed.repartition(tasks, "user_id", BUCKET).distinct()
     w = Window.partitionBy("user_id", BUCKET).orderBy("epoch_s", "event_id")
     inner = ev.withColumn("_prev_in", F.lag("epoch_s").over(w))
     ranges = bucketed.groupBy("user_id", BUCKET).agg(F.max("epoch_s").alias("_last"))
@@ -203,10 +202,13 @@ def recommend_next_pages(events: DataFrame, k: int = 5, gap_s: int = 300, bucket
     ``page_id, rank, next_page_id, n``; ties go to the smaller page.  A session may be
     as long as the table, so the next page is carried across time ranges.
     """
-    ranged = add_buckets(events.select("event_id", "user_id", "epoch_s", "page_id"), "epoch_s", buckets)
-    read = sessionize(ranged, gap_s, ELAPSED, ("page_id", BUCKET)).filter("page_id is not null")
-    moves = with_next(read, "epoch_s", ["event_id"], "page_id", ["user_id", "session_no"], "next_page_id")
-    counted = moves.filter("page_id <> next_page_id").groupBy("page_id", "next_page_id").agg(F.count(F.lit(1)).alias("n"))
+    read = sessionize(events, gap_s, ELAPSED, ("page_id", BUCKET), buckets).filter("page_id is not null")
+    # The visitor's next page, whichever the session, so that the rows stay dealt out by visitor and range.
+    opened = read.withColumn("opened", F.struct("session_no", "page_id"))
+    moves = with_next(opened, "epoch_s", ["event_id"], "opened", ["user_id"], "next").filter(
+        "next.session_no = session_no and next.page_id <> page_id"
+    )
+    counted = moves.groupBy("page_id", F.col("next.page_id").alias("next_page_id")).agg(F.count(F.lit(1)).alias("n"))
     ranked = top_k_per_group(counted, ["page_id"], [F.desc("n"), F.asc("next_page_id")], k)
     return ranked.select("page_id", "rank", "next_page_id", "n")
 

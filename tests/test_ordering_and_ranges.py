@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from martkit.operators import prefix
-from martkit.plans import clickstream, workforce
+from martkit.plans import clickstream, sessions, workforce
 
 
 def test_visitors_come_most_active_first(spark):
@@ -57,3 +58,12 @@ def test_next_row_is_carried_over_ranges(spark):
         got = prefix.with_next(prefix.add_buckets(df, "k", buckets), "k", ["tie"], "v", ["g"], "after")
         after = {(r.g, r.k): r.after for r in got.collect()}
         assert after == {(g, k): None if k + g >= 60 or (k + g) % 5 == 0 else k + g for g, k, _, _ in rows}
+
+
+@pytest.mark.parametrize("marked", [sessions.sessionize, sessions.session_marks])
+def test_sessions_are_spread_by_rows(spark, monkeypatch, marked):
+    monkeypatch.setattr(prefix, "ROWS_PER_TASK", 50)
+    events = spark.range(4000).selectExpr("id as event_id", "id % 3 as user_id", "id * 40 as epoch_s")
+    got = marked(events, rule=sessions.ELAPSED)
+    assert got.rdd.getNumPartitions() >= 80
+    assert got.filter("is_start").count() == 3
