@@ -123,6 +123,14 @@ def test_long_ledger_is_written_and_read_by_many_tasks(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
+def test_ledger_files_are_opened_once(spark, tmp_path):
+    lines = spark.createDataFrame([(1, 1, "4, 1 "), (1, 2, " 3"), (2, 1, " 0")], LEDGER_LINES)
+    write_ledger_files(lines, str(tmp_path / "files"))
+    back = read_ledger_files(spark, str(tmp_path / "files"))
+    assert back.inputFiles() and not any(f.endswith(".txt") for f in back.inputFiles())
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, lines.collect()))
+
+
 def test_ledger_database_continues_ids_and_balance(spark, tmp_path):
     held = {3: ["5, 1 ", "9, 2 ", " 11"], 1: ["1, 4 ", " -3"], 2: ["1, 1 ", " 7"], 5: [" 0"]}
     folder = ledgers(spark, tmp_path / "a", held, {1: 1, 2: 1, 3: 2, 4: 1, 5: 0})
