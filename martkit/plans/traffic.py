@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from martkit.functions.calendar import epoch_date
 from martkit.functions.clicks import day_part, event_time
+from martkit.operators.prefix import tasks_for
 from martkit.plans.clickstream import distinct_events
 
 TOPICS = ("Sport", "Politics", "Business")
 OTHER_TOPIC = "Unknown"
 ALL = "All"
+SUBTOTALS = 8  # ways to take day, day part and topic singly or all together
 
 
 def visitor_retention(events: DataFrame) -> DataFrame:
@@ -62,27 +64,33 @@ def traffic_breakdown(events: DataFrame, hours: int = 4) -> DataFrame:
     row takes all values together.  Topics other than the three known ones are 'Unknown'.
     """
     topic = F.when(F.col("topic").isin(*TOPICS), F.col("topic")).otherwise(OTHER_TOPIC)
-    seen = (
-        distinct_events(events, "user_id", "epoch_s", "topic")
-        .select(
-            "user_id",
-            epoch_date(F.col("epoch_s")).alias("_day"),
-            day_part(event_time(F.col("epoch_s")), hours).alias("_part"),
-            topic.alias("_topic"),
-        )
-        .groupBy("user_id", "_day", "_part", "_topic")
-        .agg(F.count(F.lit(1)).alias("n"))
+    cell = ["user_id", "_day", "_part", "_topic"]
+    labelled = events.select(
+        "event_id",
+        "user_id",
+        epoch_date(F.col("epoch_s")).alias("_day"),
+        day_part(event_time(F.col("epoch_s")), hours).alias("_part"),
+        topic.alias("_topic"),
     )
-    totals = seen.cube("_day", "_part", "_topic").agg(
-        F.grouping("_part").alias("all_parts"),
-        F.grouping("_topic").alias("all_topics"),
-        F.sum("n").alias("events"),
-        F.count_distinct("user_id").alias("visitors"),
+    # Both shuffles are cut by rows, the second by those that the subtotals make of each.
+    rows = events.count()
+    dealt = labelled.repartition(tasks_for(events.sparkSession, rows), *cell)
+    seen = distinct_events(dealt, *cell).groupBy(*cell).agg(F.count(F.lit(1)).alias("n"))
+    # A visitor has at most one row per day, day part and topic, so all of them fit in one task,
+    # which counts the visitor once in every row of the result.
+    combined = seen.repartition(tasks_for(events.sparkSession, SUBTOTALS * rows), "user_id")
+    for name in ("_day", "_part", "_topic"):
+        own = F.struct(F.lit(False).alias("all"), F.col(name).alias("value"))
+        every = F.struct(F.lit(True).alias("all"), F.lit(None).alias("value"))
+        combined = combined.withColumn(name, F.explode(F.array(own, every)))
+    per_visitor = combined.groupBy(*cell).agg(F.sum("n").alias("n"))
+    totals = per_visitor.groupBy("_day", "_part", "_topic").agg(
+        F.sum("n").alias("events"), F.count("user_id").alias("visitors")
     )
     return totals.select(
-        F.col("_day").alias("day"),
-        F.when(F.col("all_parts") == 1, ALL).otherwise(F.col("_part")).alias("day_part"),
-        F.when(F.col("all_topics") == 1, ALL).otherwise(F.col("_topic")).alias("topic"),
+        F.col("_day.value").alias("day"),
+        F.when(F.col("_part.all"), ALL).otherwise(F.col("_part.value")).alias("day_part"),
+        F.when(F.col("_topic.all"), ALL).otherwise(F.col("_topic.value")).alias("topic"),
         "events",
         "visitors",
     )

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
+from martkit.operators import prefix
 from martkit.plans import sessions, topic_readers, traffic
 from martkit.sources.tables import ACCOUNTS, WEB_EVENTS
 
@@ -91,3 +93,13 @@ def test_breakdown_of_nothing_is_empty(spark):
     one = traffic.traffic_breakdown(spark.createDataFrame([event(1, 1, CUTOFF, topic=" Sport")], WEB_EVENTS))
     assert one.filter(F.col("day").isNull() & (F.col("topic") == "Unknown") & (F.col("day_part") == "All")).count() == 1
     assert one.count() == 8
+
+
+def test_breakdown_is_spread_by_rows(spark, monkeypatch, capsys):
+    monkeypatch.setattr(prefix, "ROWS_PER_TASK", 50)
+    rows = [event(i, i % 7, CUTOFF + i * 3600, topic=("Sport", None)[i % 2]) for i in range(200)]
+    got = traffic.traffic_breakdown(spark.createDataFrame(rows + rows[:50], WEB_EVENTS))
+    got.explain()
+    assert re.search(r"hashpartitioning\(user_id#\d+L, 40\)", capsys.readouterr().out)
+    total = got.filter("day is null and day_part = 'All'").select("topic", "events", "visitors").collect()
+    assert sorted(map(tuple, total)) == [("All", 200, 7), ("Sport", 100, 7), ("Unknown", 100, 7)]
