@@ -35,6 +35,9 @@ TARGET_ROWS_PER_BUCKET = 1_000_000
 # are on disk, so shuffles of whole tables are cut by rows; Spark would join small partitions
 # until they have a set size on disk, which can be millions of rows.
 ROWS_PER_TASK = 500_000
+# Only groups with more than this part of a task's rows are cut into ranges.  With small groups
+# cut as well, there would be almost as many (group, range) pairs as rows.
+LARGE_GROUP = 0.1
 # Bounds written into a plan; where more ranges are needed, each of these is cut again.
 MAX_PLAN_BOUNDS = 512
 
@@ -92,6 +95,28 @@ def add_buckets(
     return add_counted_buckets(df, column, buckets, target_rows)[0]
 
 
+def add_group_buckets(df: DataFrame, column: str, group: str, buckets: int | None = None) -> tuple[DataFrame, int]:
+    """:func:`add_counted_buckets` for use within ``group``: groups of few rows stay in bucket 0.
+
+    With ``buckets`` given, every group is cut.  The large groups are written into the plan;
+    there are at most ``1 / LARGE_GROUP`` per task.
+    """
+    if buckets is not None:
+        return add_counted_buckets(df, column, buckets)
+    sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("n"))
+    large = F.collect_list(F.when(F.col("n") > LARGE_GROUP * ROWS_PER_TASK, F.col(group)))
+    rows, groups, largest = sizes.agg(F.sum("n"), large, F.max_by(group, "n")).first()
+    if largest is None:
+        return add_counted_buckets(df, column)
+    # The largest group is always cut: Spark would leave a constant range out of some keys and
+    # then shuffle the rows again.
+    groups = groups or [largest]
+    # Rows without a key do not count for the bounds and fall into bucket 0.
+    keyed = df.withColumn("_key", F.when(F.col(group).isin(groups), F.col(column)))
+    bucketed, tasks = add_counted_buckets(keyed, "_key")
+    return bucketed.drop("_key"), tasks
+
+
 def add_counted_buckets(
     df: DataFrame, column: str, buckets: int | None = None, target_rows: int | None = None
 ) -> tuple[DataFrame, int]:
@@ -232,8 +257,12 @@ def islands(
     count of openings from :func:`running_sums`.
     """
     order = [F.col(start), F.col(end), *[F.col(t) for t in ties]]
-    bucketed = add_buckets(df, start, buckets)
     part = [*group, BUCKET]
+    if len(group) == 1:
+        ranged, tasks = add_group_buckets(df, start, group[0], buckets)
+    else:
+        ranged, tasks = add_counted_buckets(df, start, buckets)
+    bucketed = ranged.repartition(tasks, *part)
     before = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     inner = bucketed.withColumn("_max_in", F.max(end).over(before))
     per = inner.groupBy(*part).agg(F.max(end).alias("_bucket_max"))

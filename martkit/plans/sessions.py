@@ -12,7 +12,7 @@ visitor's previous event in ``(epoch_s, event_id)`` order:
   the first); the first event or a gap above ``gap_s`` starts a session.
 
 A visitor may own a large share of all events, so the rows are not windowed by
-visitor alone.  Each visitor's timeline is cut into time ranges (quantiles of
+visitor alone.  A busy visitor's timeline is cut into time ranges (quantiles of
 ``epoch_s``), the window runs inside each ``(visitor, range)``, and a small
 table with one row per ``(visitor, range)`` carries the last event time and the
 number of session starts across range boundaries.
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from martkit.functions.clicks import second_of_hour
 from martkit.functions.numeric import floor_div
-from martkit.operators.prefix import BUCKET, add_counted_buckets, with_next
+from martkit.operators.prefix import BUCKET, add_group_buckets, with_next
 from martkit.operators.ranking import top_k_per_group
 
 HOUR_SECONDS = "hour_seconds"
@@ -61,7 +61,7 @@ def sessionize(
     session is 1).  With ``_bucket`` in ``keep``, the events' time ranges are kept.
     """
     cols = ["event_id", "user_id", "epoch_s", *[c for c in keep if c != BUCKET]]
-    bucketed, tasks = add_counted_buckets(events.select(*cols), "epoch_s", buckets)
+    bucketed, tasks = add_group_buckets(events.select(*cols), "epoch_s", "user_id", buckets)
     # Copies of an event share every column, so they meet in one (user, range)
     # partition and are removed there without a shuffle of their own.
     ev = bucketed.repartition(tasks, "user_id", BUCKET).distinct()
@@ -131,7 +131,7 @@ def session_marks(
     starts.  Returns ``event_id, user_id, epoch_s, gap, is_start`` plus ``keep``.
     """
     cols = ["event_id", "user_id", "epoch_s", *keep]
-    bucketed, tasks = add_counted_buckets(events.select(*cols), "epoch_s", buckets)
+    bucketed, tasks = add_group_buckets(events.select(*cols), "epoch_s", "user_id", buckets)
     ev = bucketed.repartition(tasks, "user_id", BUCKET).distinct()
     w = Window.partitionBy("user_id", BUCKET).orderBy("epoch_s", "event_id")
     inner = ev.withColumn("_prev_in", F.lag("epoch_s").over(w))

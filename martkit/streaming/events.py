@@ -25,6 +25,7 @@ from pyspark.sql.utils import AnalysisException
 from martkit.functions.clicks import day_part, event_time
 from martkit.operators.prefix import islands
 from martkit.operators.ranking import top_k_per_group
+from martkit.plans.sessions import session_rows
 from martkit.session import configure
 from martkit.sources.sinks import latest_version, read_version, write_version
 from martkit.sources.tables import WEB_EVENTS
@@ -185,11 +186,7 @@ def stream_sessions(
     """Keep elapsed-time sessions (``user_id, session_start, session_end, events``) current."""
 
     def own_sessions(new: DataFrame) -> DataFrame:
-        single = new.select(
-            "user_id", F.col("epoch_s").alias("session_start"), F.col("epoch_s").alias("session_end"),
-            F.lit(1).cast("long").alias("events"), "event_id",
-        )
-        return merge_sessions(single, "event_id", gap_s)
+        return session_rows(new, gap_s)
 
     def joined(added: DataFrame) -> DataFrame:
         return merge_sessions(added, "batch", gap_s)

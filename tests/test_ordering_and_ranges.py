@@ -67,3 +67,29 @@ def test_sessions_are_spread_by_rows(spark, monkeypatch, marked):
     got = marked(events, rule=sessions.ELAPSED)
     assert got.rdd.getNumPartitions() >= 80
     assert got.filter("is_start").count() == 3
+
+
+def test_only_busy_visitors_are_cut_into_ranges(spark, monkeypatch):
+    monkeypatch.setattr(prefix, "ROWS_PER_TASK", 1000)
+    # Visitor 0 has 2,000 events, visitors 1 to 50 have 20 each; every tenth event comes after a pause.
+    events = spark.range(3000).selectExpr(
+        "id as event_id", "if(id < 2000, 0, id % 50 + 1) as user_id", "id * 40 + floor(id / 10) * 400 as epoch_s"
+    )
+    bucketed, _ = prefix.add_group_buckets(events, "epoch_s", "user_id")
+    ranges = dict(bucketed.groupBy("user_id").agg(F.count_distinct(prefix.BUCKET)).collect())
+    assert ranges.pop(0) > 1 and set(ranges.values()) == {1} and len(ranges) == 50
+    for marked in (sessions.sessionize, sessions.session_marks):
+        got, whole = (marked(events, rule=sessions.ELAPSED, buckets=b).collect() for b in (None, 1))
+        assert len(got) == 3000 and sorted(got) == sorted(whole)
+    parts = events.selectExpr("user_id", "epoch_s", "epoch_s + event_id % 90 as until", "event_id")
+    found = [
+        prefix.islands(parts, ["user_id"], "epoch_s", "until", ["event_id"], 300, buckets=b).select("event_id", "island")
+        for b in (None, 1)
+    ]
+    assert sorted(found[0].collect()) == sorted(found[1].collect())
+
+
+def test_events_of_quiet_visitors_are_spread_by_rows(spark, monkeypatch):
+    monkeypatch.setattr(prefix, "ROWS_PER_TASK", 50)
+    events = spark.range(4000).selectExpr("id as event_id", "id % 1000 as user_id", "id * 40 as epoch_s")
+    assert sessions.session_marks(events, rule=sessions.ELAPSED).rdd.getNumPartitions() >= 80
