@@ -4,7 +4,7 @@ Every job calls :func:`configure` first.  It pins the session clock to UTC
 (event times, dates and day parts are defined in UTC) and makes sure adaptive
 query execution is on, so that Spark can coalesce small shuffles, turn joins
 against sides that turn out to be small into broadcast joins, and split skewed
-join partitions at run time.
+join partitions at run time.  Tables of many folders are listed by a bounded number of tasks.
 
 Intermediate results that must survive executor loss are written under the
 folder the cluster names in ``spark.checkpoint.dir``; :func:`work_dir` hands out
@@ -18,13 +18,15 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: the clock, and run-time re-planning of
-# shuffles, joins and skewed partitions.
+# Settings every job relies on: the clock, run-time re-planning of shuffles, joins and
+# skewed partitions, and the number of tasks that list a table's folders.  By default each
+# folder gets a task of its own, up to 10,000, and starting one costs more than its listing.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "256",
 }
 
 

@@ -296,3 +296,27 @@ def test_ledger_files_without_final_newline(spark, tmp_path):
     (tmp_path / "files" / "ledger_id=6" / "part-0.txt").write_text("3, 4 \n\n")
     got = sorted(tuple(r) for r in read_ledger_files(spark, str(tmp_path / "files")).collect())
     assert got == [(5, 1, "1, 2 "), (5, 2, " -1"), (6, 1, "3, 4 "), (6, 2, "")]
+
+
+def test_many_ledger_folders_are_listed_by_few_tasks(spark, tmp_path):
+    from martkit.session import configure
+    from martkit.sources.text import read_ledger_files
+
+    ledgers = 300
+    for i in range(ledgers):
+        folder = tmp_path / "files" / f"ledger_id={i}"
+        folder.mkdir(parents=True)
+        (folder / "part-0.txt").write_text(f"{i}, 0 \n {i}\n")
+    sc = configure(spark).sparkContext
+    sc.setJobGroup("many_ledgers", "")
+    try:
+        back = read_ledger_files(spark, str(tmp_path / "files"))
+        got = sorted(tuple(r) for r in back.collect())
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    assert got == sorted(row for i in range(ledgers) for row in ((i, 1, f"{i}, 0 "), (i, 2, f" {i}")))
+    tracker = sc.statusTracker()
+    jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup("many_ledgers")]
+    stages = [tracker.getStageInfo(stage) for job in jobs if job for stage in job.stageIds]
+    tasks = [stage.numTasks for stage in stages if stage]
+    assert tasks and max(tasks) < ledgers
